@@ -417,3 +417,8 @@ GROUP BY ROLLUP (report_date)
 HAVING count(*) > 0
 """
 
+
+
+def lockdown_phase_growth_all_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Change in the four measures across every lockdown phase of every listed country."""
+    return phase_growth(load_reports(spark, root), read_lockdown_phases(spark, root), by_country=True)
