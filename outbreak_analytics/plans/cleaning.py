@@ -166,11 +166,10 @@ def duck_parse_report_ts(c: str) -> str:
     return _duck_parse(c)
 
 
-_DUCK_DEDUPED = " UNION ALL ".join(
-    f"SELECT DISTINCT * FROM ({_duck_raw_select(v)})" for v in LAYOUTS
-)
-
-REPORTS_SQL = f"""
+def reports_sql(layouts=LAYOUTS) -> str:
+    """Reference SQL (DuckDB) of the cleaned rows of ``layouts``."""
+    deduped = " UNION ALL ".join(f"SELECT DISTINCT * FROM ({_duck_raw_select(v)})" for v in layouts)
+    return f"""
 SELECT fips,
        {_duck_fill('admin2')} AS admin,
        country_region AS country,
@@ -181,13 +180,21 @@ SELECT fips,
        ts AS report_ts,
        confirmed, active, deaths, recovered, incidence_rate, case_fatality_ratio,
        {_duck_fill('admin2')} || ' ' || province_state || ' ' || country_region AS combined_key
-FROM (SELECT *, {_duck_parse('last_update')} AS ts FROM ({_DUCK_DEDUPED}))
+FROM (SELECT *, {_duck_parse('last_update')} AS ts FROM ({deduped}))
 """
 
 
+REPORTS_SQL = reports_sql()
+
+
 def with_reports_sql(query_sql: str) -> str:
     """Wrap a query over a relation ``reports`` so it runs on the raw tables."""
     return f"WITH reports AS ({REPORTS_SQL}) SELECT * FROM ({query_sql})"
 
 
 BUILD_REPORTS_SQL = with_reports_sql("SELECT * FROM reports")
+CLEAN_LAYOUT_SQL = f"SELECT * FROM ({reports_sql(['v4'])})"
+STAGE_COUNT_AUDIT_SQL = " UNION ALL ".join(
+    [f"SELECT '{v}' AS stage, (SELECT count(*) FROM ({reports_sql([v])})) AS row_count" for v in LAYOUTS]
+    + [f"SELECT 'merged' AS stage, (SELECT count(*) FROM ({REPORTS_SQL})) AS row_count"]
+)

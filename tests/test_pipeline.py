@@ -1,0 +1,135 @@
+"""The load pipeline, catalog registration and exports keep every report row intact."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from compare import assert_same_rows, duck_rows
+from outbreak_analytics.plans import cleaning, pipeline
+from outbreak_analytics.plans import questions as q
+from outbreak_analytics.schema import REPORT_COLUMNS
+
+SCALES = ["sf0.01", "odd"]
+
+
+def root_of(scale):
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize(
+    "job",
+    [pipeline.build_reports, pipeline.evolving_merge_table, pipeline.partitioned_export,
+     pipeline.bucketed_table],
+    ids=lambda j: j.__name__,
+)
+def test_stored_tables_hold_every_report_row(spark, job, scale):
+    root = root_of(scale)
+    assert_same_rows(job(spark, root).select(*REPORT_COLUMNS), cleaning.BUILD_REPORTS_SQL, root)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_clean_layout_matches_reference(spark, scale):
+    root = root_of(scale)
+    assert_same_rows(pipeline.clean_layout(spark, root), cleaning.CLEAN_LAYOUT_SQL, root)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stage_counts_match_reference(spark, scale):
+    root = root_of(scale)
+    assert_same_rows(pipeline.stage_count_audit(spark, root), cleaning.STAGE_COUNT_AUDIT_SQL, root)
+
+
+def test_audit_table_accumulates_runs(spark):
+    root = root_of("sf0.01")
+    pipeline.stage_count_audit(spark, root).collect()
+    pipeline.stage_count_audit(spark, root).collect()
+    stored = spark.read.parquet(pipeline.audit_table_path(spark))
+    runs = stored.select("run_id").distinct().count()
+    assert runs >= 2
+    assert stored.groupBy("run_id").count().where(F.col("count") != 5).count() == 0
+
+
+def test_compressed_csv_round_trip(spark):
+    root = root_of("odd")
+    out = pipeline.compressed_csv_export(spark, root)
+    text = {"fips", "admin", "country", "province", "report_time", "combined_key"}
+    # CSV cannot tell an empty text from NULL, so compare with empty texts as NULL.
+    cols = ", ".join(f"nullif({c}, '') AS {c}" if c in text else c for c in REPORT_COLUMNS)
+    expected = f"SELECT {cols} FROM ({cleaning.BUILD_REPORTS_SQL})"
+    for codec in ("bzip2", "gzip"):
+        part = out.where(F.col("codec") == codec).select(*REPORT_COLUMNS)
+        assert_same_rows(part, expected, root)
+
+
+def test_single_file_export(spark):
+    root = root_of("sf0.01")
+    row = pipeline.single_file_csv_export(spark, root).collect()[0]
+    _, rows = duck_rows(f"SELECT count(*) FROM ({cleaning.BUILD_REPORTS_SQL})", root)
+    assert row.file_count == 1
+    assert row.row_count == rows[0][0]
+    assert row.header == ",".join(REPORT_COLUMNS)
+
+
+def test_publish_exports_counts_every_row(spark):
+    root = root_of("sf0.01")
+    got = {r.export: r.row_count for r in pipeline.publish_exports(spark, root).collect()}
+    _, rows = duck_rows(f"SELECT count(*) FROM ({cleaning.BUILD_REPORTS_SQL})", root)
+    assert set(got) == {"csv_single", "parquet", "csv_bzip2", "csv_gzip", "partitioned", "bucketed"}
+    assert set(got.values()) == {rows[0][0]}
+
+
+def test_register_catalog_is_rerunnable(spark):
+    root = root_of("sf0.01")
+    first = {r.name: (r.kind, r.row_count) for r in pipeline.register_reports_catalog(spark, root).collect()}
+    second = {r.name: (r.kind, r.row_count) for r in pipeline.register_reports_catalog(spark, root).collect()}
+    assert first == second
+    _, phases = duck_rows(cleaning.with_reports_sql(q.LOCKDOWN_PHASE_GROWTH_SQL), root)
+    assert first["lockdown"] == ("view", len(phases))
+    assert first["reports"][0] == "table"
+    assert_same_rows(spark.table("outbreak.lockdown"), cleaning.with_reports_sql(q.LOCKDOWN_PHASE_GROWTH_SQL), root)
+
+
+def test_existing_export_target_fails_without_mode(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from outbreak_analytics.sinks.files import write_partitioned
+
+    df = spark.createDataFrame([("A", "p", 1)], "country string, province string, confirmed long")
+    path = str(tmp_path / "out")
+    write_partitioned(df, path)
+    with pytest.raises(AnalysisException):
+        write_partitioned(df, path)
+    write_partitioned(df, path, mode="overwrite")
+
+
+def test_append_with_changed_type_is_refused(spark, tmp_path):
+    from outbreak_analytics.sinks.evolving import SchemaConflict, write_evolving
+
+    path = str(tmp_path / "evolving")
+    write_evolving(spark, spark.createDataFrame([(1,)], "confirmed long"), path)
+    with pytest.raises(SchemaConflict):
+        write_evolving(spark, spark.createDataFrame([(1,)], "confirmed int"), path, mode="append")
+    write_evolving(spark, spark.createDataFrame([(2, 3)], "confirmed long, deaths long"), path, mode="append")
+    back = spark.read.option("mergeSchema", "true").parquet(path)
+    assert sorted(back.columns) == ["confirmed", "deaths"]
+    assert back.count() == 2
+
+
+def test_partition_values_with_odd_characters_survive(spark, tmp_path):
+    from outbreak_analytics.schema import REPORTS_SCHEMA
+    from outbreak_analytics.sinks.files import read_partitioned, write_partitioned
+
+    names = [("Taiwan*", "b/c"), ("Korea, South", " padded "), ("Côte d'Ivoire", 'say "hi"')]
+    df = spark.createDataFrame(
+        [(c, p, i) for i, (c, p) in enumerate(names)], "country string, province string, confirmed long"
+    )
+    schema = REPORTS_SCHEMA
+    full = df.select(*[
+        (F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+    path = write_partitioned(full, str(tmp_path / "parts"))
+    back = {(r.country, r.province) for r in read_partitioned(spark, path, schema).collect()}
+    assert back == set(names)
