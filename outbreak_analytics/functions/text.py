@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outbreak_analytics.schema import UNKNOWN
 
+# The pandas helpers here run in Python workers; pickling them by value means
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ColumnOrName = Column | str
 
 

@@ -192,6 +192,11 @@ def with_reports_sql(query_sql: str) -> str:
     return f"WITH reports AS ({REPORTS_SQL}) SELECT * FROM ({query_sql})"
 
 
+def with_layout_reports_sql(query_sql: str, layouts) -> str:
+    """Wrap a query over ``reports`` built from only the given layouts."""
+    return f"WITH reports AS ({reports_sql(layouts)}) SELECT * FROM ({query_sql})"
+
+
 BUILD_REPORTS_SQL = with_reports_sql("SELECT * FROM reports")
 CLEAN_LAYOUT_SQL = f"SELECT * FROM ({reports_sql(['v4'])})"
 STAGE_COUNT_AUDIT_SQL = " UNION ALL ".join(

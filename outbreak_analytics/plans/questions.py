@@ -78,6 +78,18 @@ def new_cases(reports: DataFrame, country: str, start: str | dt.date, end: str |
     return period_change(of_country(reports, country), start, end, ["confirmed"], names=["new_cases"])
 
 
+def change_by_country(reports: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Growth of confirmed and deaths per country from ``start`` to ``end``.
+
+    Countries without a row on ``end`` are left out; a country missing on
+    ``start`` gets NULL changes rather than its running total.
+    """
+    return period_change(
+        reports, start, end, ["confirmed", "deaths"], by=["country"],
+        names=["confirmed_change", "deaths_change"], require_end=True,
+    )
+
+
 def deaths_by_province(reports: DataFrame) -> DataFrame:
     """Latest-date deaths per known (province, country)."""
     rows = known_places(snapshot(reports))
@@ -239,6 +251,13 @@ def india_august_new_cases(
     return new_cases(load_reports(spark, root), "India", start, end)
 
 
+def country_period_change(
+    spark: SparkSession, root: str, start: str = "2020-08-01", end: str = "2020-08-30"
+) -> DataFrame:
+    """Growth of confirmed cases and deaths for every country between two dates."""
+    return change_by_country(load_reports(spark, root), start, end)
+
+
 def latest_deaths_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Province-level death ranking on the latest date."""
     return deaths_by_province(load_reports(spark, root))
@@ -348,6 +367,16 @@ SELECT CAST((SELECT sum(confirmed) FROM reports WHERE country = '{country}' AND
 US_AUGUST_NEW_CASES_SQL = _new_cases_sql("US")
 INDIA_AUGUST_NEW_CASES_SQL = _new_cases_sql("India")
 
+COUNTRY_PERIOD_CHANGE_SQL = """
+SELECT country,
+       CAST(sum(CASE WHEN report_date = DATE '2020-08-30' THEN confirmed END)
+          - sum(CASE WHEN report_date = DATE '2020-08-01' THEN confirmed END) AS BIGINT) AS confirmed_change,
+       CAST(sum(CASE WHEN report_date = DATE '2020-08-30' THEN deaths END)
+          - sum(CASE WHEN report_date = DATE '2020-08-01' THEN deaths END) AS BIGINT) AS deaths_change
+FROM reports GROUP BY country
+HAVING count(*) FILTER (WHERE report_date = DATE '2020-08-30') > 0
+"""
+
 LATEST_DEATHS_BY_PROVINCE_SQL = (
     "SELECT province, country, CAST(sum(deaths) AS BIGINT) AS deaths FROM reports "
     f"WHERE report_date = {_LATEST} AND {_KNOWN} GROUP BY province, country"

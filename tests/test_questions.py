@@ -27,6 +27,8 @@ CASES = [
     (q.high_fatality_above_mean, q.HIGH_FATALITY_ABOVE_MEAN_SQL),
     (q.peak_incidence_by_country, q.PEAK_INCIDENCE_BY_COUNTRY_SQL),
     (q.daily_rollup_with_total, q.DAILY_ROLLUP_WITH_TOTAL_SQL),
+    (q.country_period_change, q.COUNTRY_PERIOD_CHANGE_SQL),
+    (q.lockdown_phase_growth_all_countries, q.LOCKDOWN_PHASE_GROWTH_ALL_COUNTRIES_SQL),
 ]
 
 
