@@ -29,21 +29,49 @@ REPORT_TS_PATTERNS = (
 _UTC_SUFFIX = " +00:00"
 _UTC_PATTERN_SUFFIX = " XXX"
 _SECONDS_PER_DAY = 86400
+_MONTHS_IN_2000_YEARS = 24000
+
+
+def _try_pattern(text: Column, pattern: str) -> Column:
+    return F.try_to_timestamp(F.concat(text, F.lit(_UTC_SUFFIX)), F.lit(pattern + _UTC_PATTERN_SUFFIX))
 
 
 def parse_report_ts(c: ColumnOrName) -> Column:
-    """First fitting pattern of :data:`REPORT_TS_PATTERNS`, read as UTC, else NULL."""
-    text = F.concat(_col(c), F.lit(_UTC_SUFFIX))
-    ts = F.coalesce(
-        *[F.try_to_timestamp(text, F.lit(p + _UTC_PATTERN_SUFFIX)) for p in REPORT_TS_PATTERNS]
+    """First fitting pattern of :data:`REPORT_TS_PATTERNS`, read as UTC, else NULL.
+
+    The patterns' shapes exclude each other (only the first has a ``T``,
+    only the last two have slashes, and those differ in year length), so
+    each value is sent straight to the one pattern it could fit; trying the
+    patterns in turn would give the same result with more failed parses.
+    """
+    text = _col(c)
+    year_token = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
+    iso_t, iso_space, slash_long, slash_short = REPORT_TS_PATTERNS
+    ts = (
+        F.when(text.contains("T"), _try_pattern(text, iso_t))
+        .when(
+            text.contains("/"),
+            F.when(F.length(year_token) == 2, _try_pattern(text, slash_short)).otherwise(
+                _try_pattern(text, slash_long)
+            ),
+        )
+        .otherwise(_try_pattern(text, iso_space))
     )
     return repair_century(ts)
 
 
 def repair_century(ts: ColumnOrName) -> Column:
-    """A timestamp whose year is below 100 moves 2000 years ahead."""
+    """A timestamp whose UTC year is below 100 moves 2000 years ahead.
+
+    The shift is done on the UTC date and the seconds of the day, so it does
+    not depend on the session time zone.
+    """
     ts = _col(ts)
-    return F.when(F.year(ts) < 100, F.timestamp_add("YEAR", F.lit(2000), ts)).otherwise(ts)
+    day = utc_date(ts)
+    seconds = F.pmod(F.unix_seconds(ts), F.lit(_SECONDS_PER_DAY))
+    moved_day = F.add_months(day, _MONTHS_IN_2000_YEARS)
+    moved = F.timestamp_seconds(F.unix_date(moved_day).cast("long") * _SECONDS_PER_DAY + seconds)
+    return F.when(F.year(day) < 100, moved).otherwise(ts)
 
 
 def utc_date(ts: ColumnOrName) -> Column:
