@@ -19,8 +19,7 @@ from outbreak_analytics.operators.snapshot import snapshot
 from outbreak_analytics.plans.cleaning import LAYOUT_COLUMN, duck_parse_report_ts, load_reports
 from outbreak_analytics.plans.trends import place_daily_new_cases
 from outbreak_analytics.schema import LAYOUTS, RAW_LAYOUT_SCHEMAS, REPORT_COLUMNS, raw_table_name
-from outbreak_analytics.sinks.files import write_parquet
-from outbreak_analytics.sinks.paths import fresh_folder
+from outbreak_analytics.sinks.paths import materialize
 from outbreak_analytics.sources.tables import read_raw_layouts
 
 
@@ -227,12 +226,6 @@ def latest_date_rows(reports: DataFrame) -> DataFrame:
     )
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new table under the shared storage folder and read it back."""
-    path = write_parquet(df, fresh_folder(spark, name))
-    return spark.read.parquet(path)
-
-
 # --- jobs over the stored raw tables ----------------------------------------
 
 
@@ -249,13 +242,13 @@ def duplicate_rows_audit(spark: SparkSession, root: str) -> DataFrame:
 def unparsed_timestamp_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Stores and returns the raw rows whose update time cannot be parsed."""
     rows = unparsed_timestamps(read_raw_layouts(spark, root))
-    return stored(spark, rows, "timestamp_quarantine")
+    return materialize(rows, "timestamp_quarantine")
 
 
 def raw_row_validation(spark: SparkSession, root: str) -> DataFrame:
     """Stores and returns one row per raw row and broken validation rule."""
     failures = validation_failures(read_raw_layouts(spark, root))
-    return stored(spark, failures, "validation_quarantine")
+    return materialize(failures, "validation_quarantine")
 
 
 def parse_last_update(spark: SparkSession, root: str) -> DataFrame:

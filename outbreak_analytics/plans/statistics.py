@@ -7,7 +7,8 @@ small one.
 
 The exact median avoids sorting a whole country in one task: a quantile
 sketch first brackets the median between two values, exact counts check the
-bracket, and only the few values inside it are ranked.
+bracket, and only the few values inside it are ranked.  Its input is stored
+once, since it is read three times.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outbreak_analytics.plans.cleaning import load_reports
+from outbreak_analytics.sinks.paths import materialize
 
 # Relative rank error of the quantile sketches (1 / accuracy).
 QUANTILE_ACCURACY = 100000
@@ -43,7 +45,7 @@ def exact_lower_median(
 ) -> DataFrame:
     """Per group: n non-NULL values and the value at position ceil(n / 2) in ascending order."""
     by = list(by)
-    vals = df.where(F.col(value).isNotNull()).select(*by, value)
+    vals = materialize(df.where(F.col(value).isNotNull()).select(*by, value), "median_values")
     eps = 2.0 / accuracy
     sketch = vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),

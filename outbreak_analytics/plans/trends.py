@@ -39,6 +39,22 @@ def place_daily_new_cases(reports: DataFrame) -> DataFrame:
     )
 
 
+def daily_new_deaths(reports: DataFrame, days: int = 7) -> DataFrame:
+    """Daily new deaths per country from its running death totals, with a trailing mean."""
+    series = daily_totals(reports, ["country"], "deaths")
+    changed = with_change(series, "deaths", ["country"], "new_deaths")
+    return changed.select(
+        "country", "report_date", "deaths", "new_deaths",
+        trailing_mean("new_deaths", ["country"], days).alias("avg_7d"),
+    )
+
+
+def recovery_ratio(reports: DataFrame) -> DataFrame:
+    """Latest recovered as a share of latest confirmed per country, all places counted."""
+    per_country = totals(snapshot(reports), ["country"], ["confirmed", "recovered"])
+    return per_country.withColumn("recovery_ratio", ratio("recovered", "confirmed"))
+
+
 def country_daily(reports: DataFrame) -> DataFrame:
     """Sums of the four measures and the number of rows per country and date."""
     return (
@@ -263,6 +279,16 @@ def country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return country_daily(load_reports(spark, root))
 
 
+def daily_new_deaths_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Daily new deaths per country and their trailing seven-day mean."""
+    return daily_new_deaths(load_reports(spark, root))
+
+
+def recovery_ratio_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Share of latest confirmed cases reported recovered, per country."""
+    return recovery_ratio(load_reports(spark, root))
+
+
 def rolling_weekly_new_cases(spark: SparkSession, root: str) -> DataFrame:
     """Daily new cases per country with their trailing seven-day mean."""
     return rolling_new_cases(load_reports(spark, root))
@@ -364,6 +390,23 @@ FROM (SELECT combined_key, report_date, max(confirmed) AS confirmed FROM reports
       WHERE report_date IS NOT NULL GROUP BY combined_key, report_date HAVING max(confirmed) IS NOT NULL)
 """
 
+DAILY_NEW_DEATHS_BY_COUNTRY_SQL = """
+WITH s AS (SELECT country, report_date, CAST(sum(deaths) AS BIGINT) AS deaths FROM reports
+           WHERE report_date IS NOT NULL GROUP BY country, report_date HAVING sum(deaths) IS NOT NULL),
+c AS (SELECT *, deaths - lag(deaths) OVER (PARTITION BY country ORDER BY report_date) AS new_deaths FROM s)
+SELECT a.country, a.report_date, a.deaths, a.new_deaths,
+       (SELECT avg(b.new_deaths) FROM c b WHERE b.country = a.country
+          AND b.report_date BETWEEN a.report_date - INTERVAL 6 DAY AND a.report_date) AS avg_7d
+FROM c a
+"""
+
+RECOVERY_RATIO_BY_COUNTRY_SQL = f"""
+SELECT country, confirmed, recovered,
+       CASE WHEN confirmed = 0 THEN NULL ELSE recovered::DOUBLE / confirmed END AS recovery_ratio
+FROM (SELECT country, CAST(sum(confirmed) AS BIGINT) AS confirmed, CAST(sum(recovered) AS BIGINT) AS recovered
+      FROM reports WHERE report_date = {_LATEST} GROUP BY country)
+"""
+
 COUNTRY_DAILY_TOTALS_SQL = """
 SELECT country, report_date,
        CAST(sum(confirmed) AS BIGINT) AS confirmed, CAST(sum(deaths) AS BIGINT) AS deaths,

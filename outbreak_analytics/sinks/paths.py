@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "outbreak_analytics"
 
@@ -28,3 +28,17 @@ def storage_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name``."""
     return f"{storage_root(spark)}/{PACKAGE_FOLDER}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared storage and read it back.
+
+    Cuts the lineage before a plan is read several times (iterative
+    algorithms, multi-pass statistics): later passes read the stored rows
+    instead of recomputing them, and a lost executor only costs the tasks of
+    the pass it was running.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

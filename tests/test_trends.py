@@ -28,6 +28,8 @@ CASES = [
     (t.top_recovery_countries, t.TOP_RECOVERY_COUNTRIES_SQL),
     (t.top_incidence_countries, t.TOP_INCIDENCE_COUNTRIES_SQL),
     (t.phase_daily_trend, t.PHASE_DAILY_TREND_SQL),
+    (t.daily_new_deaths_by_country, t.DAILY_NEW_DEATHS_BY_COUNTRY_SQL),
+    (t.recovery_ratio_by_country, t.RECOVERY_RATIO_BY_COUNTRY_SQL),
 ]
 
 
