@@ -120,7 +120,7 @@ def per_capita_ranking(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.select(
         "country", "confirmed", "population",
         incidence_rate("confirmed", "population").alias("cases_per_100k"),
-    ).orderBy(F.col("cases_per_100k").desc_nulls_last(), "country")
+    )
 
 
 def hotspots(reports: DataFrame, lookup: DataFrame, days: int = 14, k: int = 20) -> DataFrame:

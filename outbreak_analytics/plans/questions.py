@@ -7,6 +7,10 @@ Counts are cumulative snapshots: totals are read from one date and growth
 is one date minus another; they add across places, never across days
 (except where a question says it keeps the project's summed snapshots).
 
+Results are unordered sets (sort them for display with
+:func:`outbreak_analytics.operators.ranking.in_ranking_order`); only top-k
+questions order, to choose their rows.
+
 Next to each job is its reference SQL over a relation ``reports``, used by
 the tests to check the Spark plan against an independent engine.
 """
@@ -25,7 +29,7 @@ from outbreak_analytics.operators.aggregates import (
     rollup_with_total,
     totals,
 )
-from outbreak_analytics.operators.ranking import nth_ranked, ranking_order, top_k
+from outbreak_analytics.operators.ranking import nth_ranked, top_k
 from outbreak_analytics.operators.snapshot import (
     as_date,
     known_places,
@@ -47,13 +51,13 @@ FATALITY_COLUMNS = ("country", "province", "confirmed", "deaths", "case_fatality
 def confirmed_by_province(reports: DataFrame, on: str | dt.date) -> DataFrame:
     """Confirmed per known province on one date; same-named provinces of two countries merge."""
     rows = known_places(snapshot(reports, on))
-    return totals(rows, ["province"], ["confirmed"]).orderBy(*ranking_order("confirmed", ["province"]))
+    return totals(rows, ["province"], ["confirmed"])
 
 
 def country_totals(reports: DataFrame, measure: str) -> DataFrame:
     """Latest-date sum of ``measure`` per country over places with a known province and country."""
     rows = known_places(snapshot(reports))
-    return totals(rows, ["country"], [measure]).orderBy(*ranking_order(measure, ["country"]))
+    return totals(rows, ["country"], [measure])
 
 
 def province_summary(reports: DataFrame, country: str) -> DataFrame:
@@ -93,9 +97,7 @@ def change_by_country(reports: DataFrame, start: str | dt.date, end: str | dt.da
 def deaths_by_province(reports: DataFrame) -> DataFrame:
     """Latest-date deaths per known (province, country)."""
     rows = known_places(snapshot(reports))
-    return totals(rows, ["province", "country"], ["deaths"]).orderBy(
-        *ranking_order("deaths", ["province", "country"])
-    )
+    return totals(rows, ["province", "country"], ["deaths"])
 
 
 def phase_growth(reports: DataFrame, phases: DataFrame, by_country: bool = False) -> DataFrame:
@@ -128,7 +130,7 @@ def phase_growth(reports: DataFrame, phases: DataFrame, by_country: bool = False
         for m in PHASE_MEASURES
     ]
     out = rows.groupBy(*keys).agg(*aggs, F.count(F.when(is_end, F.lit(1))).alias("_on_end"))
-    return out.where(F.col("_on_end") > 0).select(*keys, *PHASE_MEASURES).orderBy(*keys)
+    return out.where(F.col("_on_end") > 0).select(*keys, *PHASE_MEASURES)
 
 
 def peak_fatality(reports: DataFrame, country: str, k: int) -> DataFrame:
@@ -147,17 +149,13 @@ def monthly_deaths(reports: DataFrame) -> DataFrame:
     monthly growth.
     """
     rows = reports.select("country", F.date_format("report_date", "MMMM").alias("month"), "deaths")
-    return totals(rows, ["country", "month"], ["deaths"]).orderBy(
-        *ranking_order("deaths", ["country", "month"])
-    )
+    return totals(rows, ["country", "month"], ["deaths"])
 
 
 def province_means(reports: DataFrame, on: str | dt.date) -> DataFrame:
     """Mean of the four measures per (country, province) over the rows of one date."""
     rows = snapshot(reports, on)
-    return means(rows, ["country", "province"], ["confirmed", "active", "recovered", "deaths"]).orderBy(
-        *ranking_order("avg_confirmed", ["country", "province"])
-    )
+    return means(rows, ["country", "province"], ["confirmed", "active", "recovered", "deaths"])
 
 
 def mean_fatality(reports: DataFrame) -> DataFrame:
@@ -172,11 +170,7 @@ def high_fatality(reports: DataFrame, threshold: float | None = 2.77) -> DataFra
     computed by a scalar subquery in the same plan.
     """
     limit = mean_fatality(reports).scalar() if threshold is None else F.lit(float(threshold))
-    return (
-        reports.where(F.col("case_fatality_ratio") > limit)
-        .select(*FATALITY_COLUMNS)
-        .orderBy(F.col("case_fatality_ratio").desc())
-    )
+    return reports.where(F.col("case_fatality_ratio") > limit).select(*FATALITY_COLUMNS)
 
 
 def peak_incidence(reports: DataFrame, k: int) -> DataFrame:
@@ -189,7 +183,7 @@ def daily_rollup(reports: DataFrame, country: str, start: str | dt.date, end: st
     rows = of_country(reports, country).where(
         F.col("report_date").between(as_date(start), as_date(end))
     )
-    return rollup_with_total(rows, "report_date", PHASE_MEASURES).orderBy("label")
+    return rollup_with_total(rows, "report_date", PHASE_MEASURES)
 
 
 # --- jobs over the stored raw tables ---------------------------------------
@@ -222,9 +216,7 @@ def latest_deaths_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_province_summary(spark: SparkSession, root: str, country: str = "India") -> DataFrame:
     """State-level report: latest four totals per province of one country."""
-    return province_summary(load_reports(spark, root), country).orderBy(
-        F.col("confirmed").asc_nulls_first(), "province"
-    )
+    return province_summary(load_reports(spark, root), country)
 
 
 def worst_province(spark: SparkSession, root: str, country: str = "India") -> DataFrame:
