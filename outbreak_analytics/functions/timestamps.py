@@ -90,3 +90,8 @@ def utc_time(ts: ColumnOrName) -> Column:
         F.pmod(secs, F.lit(60)).cast("int"),
     )
     return F.when(ts.isNotNull(), text)
+
+
+def month_name(date: ColumnOrName) -> Column:
+    """Full English month name of a date, without the year ('January' .. 'December')."""
+    return F.date_format(_col(date), "MMMM")

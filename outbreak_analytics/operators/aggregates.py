@@ -73,16 +73,19 @@ def period_change(
 
 def rollup_with_total(
     df: DataFrame, key: str, measures: Sequence[str], total_label: str = "Total",
-    key_format: str = "yyyy-MM-dd",
+    key_format: str = "yyyy-MM-dd", total_only: bool = False,
 ) -> DataFrame:
     """Sums per value of ``key`` plus one total row labelled ``total_label``.
 
     ``grouping`` tells the total row apart from a real NULL key.  No rows at
-    all, not even the total, come out of an empty input.
+    all, not even the total, come out of an empty input.  With
+    ``total_only`` just the labelled total row is kept.
     """
     agg = df.rollup(key).agg(
         *[F.sum(m).alias(m) for m in measures], F.grouping(key).alias("_total")
     )
+    if total_only:
+        agg = agg.where(F.col("_total") == 1)
     label = F.when(F.col("_total") == 1, F.lit(total_label)).otherwise(
         F.date_format(F.col(key), key_format)
     )

@@ -2,10 +2,10 @@
 
 Each question has a DataFrame-level function taking the cleaned ``reports``
 table and a job taking ``(spark, root)`` that builds ``reports`` from the raw
-tables under ``root`` and answers it with the project's default parameters.
+tables under ``root`` and answers it with the usual daily-report parameters.
 Counts are cumulative snapshots: totals are read from one date and growth
 is one date minus another; they add across places, never across days
-(except where a question says it keeps the project's summed snapshots).
+(except where a question says it sums snapshots on purpose).
 
 Results are unordered sets (sort them for display with
 :func:`outbreak_analytics.operators.ranking.in_ranking_order`); only top-k
@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outbreak_analytics.functions.timestamps import month_name
 from outbreak_analytics.operators.aggregates import (
     means,
     peaks,
@@ -143,12 +144,12 @@ def monthly_deaths(reports: DataFrame) -> DataFrame:
     """Deaths summed over every report row per country and month name.
 
     This adds running totals across the days of a month, and months of
-    different years fall together: it is the project's summed-snapshot
-    figure, not the deaths that occurred in the month.  See
+    different years fall together: it is a summed-snapshot figure, not the
+    deaths that occurred in the month.  See
     :func:`outbreak_analytics.plans.trends.monthly_new_cases` for true
     monthly growth.
     """
-    rows = reports.select("country", F.date_format("report_date", "MMMM").alias("month"), "deaths")
+    rows = reports.select("country", month_name("report_date").alias("month"), "deaths")
     return totals(rows, ["country", "month"], ["deaths"])
 
 
@@ -267,7 +268,7 @@ def peak_fatality_by_province(spark: SparkSession, root: str, country: str = "In
 
 
 def monthly_deaths_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Deaths per country and month name, summed over all report rows."""
+    """Deaths per country and month name, summed over all report rows (summed snapshots)."""
     return monthly_deaths(load_reports(spark, root))
 
 

@@ -1,4 +1,7 @@
-"""Edge cases of the cleaning rules, on small rows built here (odd values included)."""
+"""Edge cases of the cleaning rules, on small rows built here (odd values included).
+
+All rows built here are made up for the tests.
+"""
 
 import datetime as dt
 
@@ -139,3 +142,27 @@ def test_dedupe_is_idempotent_and_ignores_partitioning(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
     assert once.count() == 3
     assert once.count() == once.distinct().count()
+
+
+def test_set_operations_and_rollup(spark):
+    from outbreak_analytics.functions.timestamps import month_name
+    from outbreak_analytics.operators.aggregates import rollup_with_total
+    from outbreak_analytics.operators.union import merge_versions, union_distinct
+
+    old = spark.createDataFrame([("a", 1)], "k string, x long")
+    new = spark.createDataFrame([("a", 1, 2.0), ("b", 3, None)], "k string, x long, y double")
+    merged = merge_versions([old, new])
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(
+        [("a", 1, None), ("a", 1, 2.0), ("b", 3, None)], key=repr
+    )
+    assert union_distinct([old, old, old.where("false")]).count() == 1
+
+    days = spark.createDataFrame(
+        [(dt.date(2020, 7, d), c) for d, c in [(1, 1), (2, 2), (3, 3)]], "d date, deaths long"
+    )
+    assert {r[0] for r in days.select(month_name("d")).collect()} == {"July"}
+    full = {r.label: r.deaths for r in rollup_with_total(days, "d", ["deaths"]).collect()}
+    assert full == {"2020-07-01": 1, "2020-07-02": 2, "2020-07-03": 3, "Total": 6}
+    only = rollup_with_total(days, "d", ["deaths"], total_only=True).collect()
+    assert [(r.label, r.deaths) for r in only] == [("Total", 6)]
+    assert rollup_with_total(days.where("false"), "d", ["deaths"]).count() == 0

@@ -1,4 +1,7 @@
-"""CSV reading, distribution statistics and models, checked against brute force on made-up rows."""
+"""CSV reading, distribution statistics and models, checked against brute force on made-up rows.
+
+All rows, files and curves built here are made up for the tests.
+"""
 
 import datetime as dt
 import math
