@@ -51,17 +51,15 @@ def widen_layout(df: DataFrame, layout: str) -> DataFrame:
 def dedupe_layouts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Filled, id-free, whole-row-distinct rows of every layout, tagged with the layout.
 
-    Rows are hash-partitioned on the whole row first and deduplicated after
-    that exchange.  Only a few percent of rows repeat, so a map-side
-    combine would shrink the shuffle by little while holding every row of a
-    map task in a hash table; this way the aggregation runs in the reducers,
-    and the plan still has a single exchange.
+    One aggregation over the union: map tasks first collapse the copies they
+    hold (partial aggregation), so even a row repeated across a large share
+    of the input reaches its reducer at most once per map task.
     """
     tagged = [widen_layout(fill_unknown(frames[v]), v) for v in frames]
     union = tagged[0]
     for t in tagged[1:]:
         union = union.unionByName(t)
-    return union.repartition(*union.columns).distinct()
+    return union.distinct()
 
 
 def finish_reports(deduped: DataFrame) -> DataFrame:
