@@ -111,10 +111,6 @@ def load_layout_reports(spark: SparkSession, root: str, layout: str = "v4") -> D
     return clean_layout(read_raw_layout(spark, root, layout), layout)
 
 
-def layouts_of(frames: Mapping[str, DataFrame]) -> tuple[str, ...]:
-    return tuple(v for v in LAYOUTS if v in frames)
-
-
 # Reference SQL (DuckDB) for the cleaned table, used by the tests to check the
 # Spark plan.  It parses the update time with regular expressions and
 # make_timestamp, independently of Spark's datetime patterns.

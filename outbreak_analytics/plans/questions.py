@@ -31,13 +31,7 @@ from outbreak_analytics.operators.aggregates import (
     totals,
 )
 from outbreak_analytics.operators.ranking import nth_ranked, top_k
-from outbreak_analytics.operators.snapshot import (
-    as_date,
-    known_places,
-    latest_date,
-    of_country,
-    snapshot,
-)
+from outbreak_analytics.operators.snapshot import as_date, known_places, of_country, snapshot
 from outbreak_analytics.plans.cleaning import load_reports
 from outbreak_analytics.sources.tables import read_lockdown_phases
 
