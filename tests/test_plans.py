@@ -84,3 +84,16 @@ def test_changes_between_dates_add_up(spark, a, b, c):
         assert ac == (None if None in (sums[0], sums[2]) else sums[2] - sums[0])
     else:
         assert ab + bc == ac
+
+
+def test_date_folders_prune_by_partition(spark, tmp_path, root_sf001):
+    from outbreak_analytics.schema import REPORTS_SCHEMA
+    from outbreak_analytics.sinks.files import read_partitioned
+
+    reports = cleaning.load_reports(spark, root_sf001)
+    path = write_reports_table(reports, str(tmp_path / "by_day"), cluster="folders")
+    stored = read_partitioned(spark, path, REPORTS_SCHEMA)
+    assert stored.count() == reports.count()
+    plan = _plan(q.new_cases(stored, "US", "2020-08-01", "2020-08-30"))
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "report_date" in partition_filters
