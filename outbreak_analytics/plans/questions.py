@@ -103,7 +103,8 @@ def phase_growth(reports: DataFrame, phases: DataFrame, by_country: bool = False
     date), so only rows on a boundary date are read, and one aggregation
     computes every phase.  The phase table is tiny and Spark broadcasts it
     on its measured size; a large one would be shuffle-joined instead.
-    A phase whose country has no row on its end date gives no row.
+    A phase whose country has no row on its end date gives no row; a
+    repeated phase row counts once.
     """
     bounds = phases.select(
         F.col("phase"),
@@ -114,7 +115,7 @@ def phase_growth(reports: DataFrame, phases: DataFrame, by_country: bool = False
                 F.struct(F.col("end_date").alias("report_date"), F.lit(True).alias("is_end")),
             )
         ).alias("bound"),
-    ).select("phase", "country", "bound.report_date", "bound.is_end")
+    ).select("phase", "country", "bound.report_date", "bound.is_end").distinct()
     rows = reports.select("country", "report_date", *PHASE_MEASURES).join(
         bounds, ["country", "report_date"]
     )

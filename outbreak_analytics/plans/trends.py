@@ -261,7 +261,7 @@ def phase_trend(reports: DataFrame, phases: DataFrame, country: str) -> DataFram
         .groupBy("report_date")
         .agg(*[F.sum(m).alias(m) for m in PHASE_MEASURES])
     )
-    own = of_country(phases, country, "country_region").select("phase", "start_date", "end_date")
+    own = of_country(phases, country, "country_region").select("phase", "start_date", "end_date").distinct()
     cond = F.col("report_date").between(F.col("start_date"), F.col("end_date"))
     return daily.join(own, cond, "left").select("report_date", "phase", *PHASE_MEASURES)
 
