@@ -49,6 +49,30 @@ def daily_new_deaths(reports: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def weekly_fatality(reports: DataFrame, days: int = 7) -> DataFrame:
+    """Fatality ratio of the trailing ``days`` days per country: new deaths over new cases.
+
+    Unlike the cumulative ratio it follows the current state of the outbreak.
+    Dates need both a confirmed and a deaths total; the ratio is NULL when
+    the window's new cases are not positive.
+    """
+    daily = (
+        reports.where(F.col("report_date").isNotNull())
+        .groupBy("country", "report_date")
+        .agg(F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"))
+        .where(F.col("confirmed").isNotNull() & F.col("deaths").isNotNull())
+    )
+    changes = with_change(with_change(daily, "confirmed", ["country"]), "deaths", ["country"], "new_deaths")
+    w = Window.partitionBy("country").orderBy(F.unix_date("report_date")).rangeBetween(-(days - 1), 0)
+    sums = changes.select(
+        "country", "report_date",
+        F.sum("new_cases").over(w).alias("new_cases_7d"),
+        F.sum("new_deaths").over(w).alias("new_deaths_7d"),
+    )
+    cfr = F.when(F.col("new_cases_7d") > 0, fatality_ratio("new_deaths_7d", "new_cases_7d"))
+    return sums.withColumn("cfr_7d", cfr)
+
+
 def recovery_ratio(reports: DataFrame) -> DataFrame:
     """Latest recovered as a share of latest confirmed per country, all places counted."""
     per_country = totals(snapshot(reports), ["country"], ["confirmed", "recovered"])
@@ -284,6 +308,11 @@ def daily_new_deaths_by_country(spark: SparkSession, root: str) -> DataFrame:
     return daily_new_deaths(load_reports(spark, root))
 
 
+def case_fatality_trend_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day fatality ratio of new deaths over new cases per country and date."""
+    return weekly_fatality(load_reports(spark, root))
+
+
 def recovery_ratio_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Share of latest confirmed cases reported recovered, per country."""
     return recovery_ratio(load_reports(spark, root))
@@ -400,6 +429,24 @@ SELECT a.country, a.report_date, a.deaths, a.new_deaths,
 FROM c a
 """
 
+CASE_FATALITY_TREND_BY_COUNTRY_SQL = """
+WITH d AS (SELECT country, report_date, sum(confirmed) AS confirmed, sum(deaths) AS deaths FROM reports
+           WHERE report_date IS NOT NULL GROUP BY country, report_date
+           HAVING sum(confirmed) IS NOT NULL AND sum(deaths) IS NOT NULL),
+c AS (SELECT *, confirmed - lag(confirmed) OVER (PARTITION BY country ORDER BY report_date) AS nc,
+                deaths - lag(deaths) OVER (PARTITION BY country ORDER BY report_date) AS nd FROM d),
+s AS (SELECT a.country, a.report_date,
+             (SELECT sum(b.nc) FROM c b WHERE b.country = a.country
+                AND b.report_date BETWEEN a.report_date - INTERVAL 6 DAY AND a.report_date) AS new_cases_7d,
+             (SELECT sum(b.nd) FROM c b WHERE b.country = a.country
+                AND b.report_date BETWEEN a.report_date - INTERVAL 6 DAY AND a.report_date) AS new_deaths_7d
+      FROM c a)
+SELECT country, report_date, CAST(new_cases_7d AS BIGINT) AS new_cases_7d,
+       CAST(new_deaths_7d AS BIGINT) AS new_deaths_7d,
+       CASE WHEN new_cases_7d > 0 THEN new_deaths_7d * 100.0 / new_cases_7d END AS cfr_7d
+FROM s
+"""
+
 RECOVERY_RATIO_BY_COUNTRY_SQL = f"""
 SELECT country, confirmed, recovered,
        CASE WHEN confirmed = 0 THEN NULL ELSE recovered::DOUBLE / confirmed END AS recovery_ratio

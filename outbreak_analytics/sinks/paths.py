@@ -10,14 +10,23 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "outbreak_analytics"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder set with ``setCheckpointDir``, when the session has a local SparkContext."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except PySparkException:
+        return None
+
+
 def storage_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, else its warehouse folder."""
-    root = spark.sparkContext.getCheckpointDir()
+    root = _context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
