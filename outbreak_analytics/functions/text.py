@@ -76,3 +76,9 @@ def normalized_name(c: ColumnOrName) -> Column:
     every report row.
     """
     return F.lower(nfc(strip_unicode_space(c)))
+
+
+def normalized_fips(c: ColumnOrName) -> Column:
+    """Five-digit county code from text like ``'01001'``, ``'1001'`` or ``'1001.0'``; else NULL."""
+    digits = F.regexp_extract(_col(c), r"^([0-9]{1,5})(\.0+)?$", 1)
+    return F.when(digits != "", F.lpad(digits, 5, "0"))

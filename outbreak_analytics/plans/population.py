@@ -16,6 +16,7 @@ from outbreak_analytics.functions.metrics import (
     fatality_ratio,
     incidence_rate,
 )
+from outbreak_analytics.functions.text import normalized_fips
 from outbreak_analytics.operators.ranking import top_k
 from outbreak_analytics.operators.snapshot import latest_date, snapshot
 from outbreak_analytics.plans.cleaning import load_reports
@@ -151,6 +152,40 @@ def hotspots(reports: DataFrame, lookup: DataFrame, days: int = 14, k: int = 20)
     return top_k(scored, "per_100k", k, ["country", "province"])
 
 
+def county_hotspots(reports: DataFrame, lookup: DataFrame, days: int = 14, k: int = 20) -> DataFrame:
+    """US counties with the most new cases per 100,000 residents over the last ``days`` days.
+
+    Counties are keyed by their normalised five-digit code on both sides;
+    the lookup is reduced to one population per code (smallest uid) first.
+    """
+    last = latest_date(reports)
+    first = F.date_sub(last, days)
+    d = F.col("report_date")
+    rows = reports.where((F.col("country") == "US") & ((d == last) | (d == first))).withColumn(
+        "fips5", normalized_fips("fips")
+    ).where(F.col("fips5").isNotNull())
+    per_county = rows.groupBy("fips5").agg(
+        F.sum(F.when(d == last, F.col("confirmed"))).alias("total_last"),
+        F.sum(F.when(d == first, F.col("confirmed"))).alias("total_first"),
+        F.max(F.when(d == last, F.col("admin"))).alias("admin"),
+        F.max(F.when(d == last, F.col("province"))).alias("province"),
+    ).where(F.col("total_last").isNotNull())
+    population = (
+        lookup.where(F.col("country_region") == "US")
+        .withColumn("fips5", normalized_fips("fips"))
+        .where(F.col("fips5").isNotNull())
+        .groupBy("fips5")
+        .agg(F.min_by(F.struct("population"), "uid").alias("p"))
+        .select("fips5", F.col("p.population").alias("population"))
+    )
+    rise = F.col("total_last") - F.col("total_first")
+    scored = per_county.join(population, "fips5", "left").select(
+        F.col("fips5").alias("fips"), "admin", "province", rise.alias("rise_14d"), "population",
+        incidence_rate(rise, "population").alias("per_100k"),
+    )
+    return top_k(scored, "per_100k", k, ["fips"])
+
+
 # --- jobs over the stored raw tables ----------------------------------------
 
 
@@ -189,6 +224,11 @@ def per_capita_country_ranking(spark: SparkSession, root: str) -> DataFrame:
     return per_capita_ranking(load_reports(spark, root), read_place_lookup(spark, root))
 
 
+def us_county_hotspots(spark: SparkSession, root: str, days: int = 14, k: int = 20) -> DataFrame:
+    """US counties with the most new cases per 100,000 residents over the last two weeks."""
+    return county_hotspots(load_reports(spark, root), read_place_lookup(spark, root), days, k)
+
+
 def hotspot_provinces(spark: SparkSession, root: str, days: int = 14, k: int = 20) -> DataFrame:
     """Provinces with the most new cases per 100,000 residents over the last two weeks."""
     return hotspots(load_reports(spark, root), read_place_lookup(spark, root), days, k)
@@ -270,3 +310,25 @@ s AS (SELECT t.country, t.province, CAST(t.total_last - t.total_first AS BIGINT)
       WHERE t.total_last IS NOT NULL)
 SELECT * FROM s ORDER BY per_100k DESC NULLS LAST, country ASC, province ASC LIMIT 20
 """
+
+_FIPS5 = "lpad(regexp_extract({c}, '^([0-9]{{1,5}})(\\.0+)?$', 1), 5, '0')"
+
+US_COUNTY_HOTSPOTS_SQL = f"""
+WITH r AS (SELECT *, {_FIPS5.format(c='fips')} AS fips5 FROM reports
+           WHERE country = 'US' AND regexp_full_match(fips, '[0-9]{{1,5}}(\\.0+)?')),
+t AS (SELECT fips5,
+             sum(CASE WHEN report_date = {_LATEST} THEN confirmed END) AS total_last,
+             sum(CASE WHEN report_date = {_LATEST} - INTERVAL 14 DAY THEN confirmed END) AS total_first,
+             max(CASE WHEN report_date = {_LATEST} THEN admin END) AS admin,
+             max(CASE WHEN report_date = {_LATEST} THEN province END) AS province
+      FROM r GROUP BY fips5),
+p AS (SELECT {_FIPS5.format(c='fips')} AS fips5, arg_min(population, uid) AS population
+      FROM place_lookup WHERE country_region = 'US' AND regexp_full_match(fips, '[0-9]{{1,5}}(\\.0+)?')
+      GROUP BY 1),
+s AS (SELECT t.fips5 AS fips, t.admin, t.province, CAST(t.total_last - t.total_first AS BIGINT) AS rise_14d,
+             p.population,
+             CASE WHEN p.population = 0 THEN NULL
+                  ELSE (t.total_last - t.total_first) * 100000.0 / p.population END AS per_100k
+      FROM t LEFT JOIN p ON t.fips5 = p.fips5 WHERE t.total_last IS NOT NULL)
+SELECT * FROM s ORDER BY per_100k DESC NULLS LAST, fips ASC LIMIT 20
+"""

@@ -36,3 +36,16 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(job(spark, root), cleaning.with_reports_sql(sql), root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_us_county_hotspots(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(p.us_county_hotspots(spark, root), cleaning.with_reports_sql(p.US_COUNTY_HOTSPOTS_SQL), root)
+
+
+def test_normalized_fips(spark):
+    from outbreak_analytics.functions.text import normalized_fips
+
+    df = spark.createDataFrame([("01001",), ("1001",), ("1001.0",), ("",), (None,), ("1001.5",), ("123456",)], "f string")
+    assert [r[0] for r in df.select(normalized_fips("f")).collect()] == ["01001", "01001", "01001", None, None, None, None]
