@@ -5,10 +5,10 @@ Greenwald-Khanna quantile summary), which combine partial results on the
 map side, so a country holding a third of all rows costs no more than a
 small one.
 
-The exact median avoids sorting a whole country in one task: a quantile
-sketch first brackets the median between two values, exact counts check the
-bracket, and only the few values inside it are ranked.  Its input is stored
-once, since it is read three times.
+The exact median avoids sorting a whole country in one task: quantile
+sketches bracket the median in two rounds, exact counts check each bracket,
+and only the few values inside the last one are ranked.  Its input is stored
+once, since it is read several times.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from outbreak_analytics.plans.cleaning import load_reports
 from outbreak_analytics.sinks.paths import materialize
 
-# Relative rank error of the quantile sketches (1 / accuracy).
-QUANTILE_ACCURACY = 100000
+# Relative rank error of the approximate quantiles (1 / accuracy).
+QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct(df: DataFrame, by: Sequence[str], value: str, rsd: float = 0.01) -> DataFrame:
@@ -40,37 +40,86 @@ def approx_quantiles(
     return out.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def _checked_bounds(vals: DataFrame, state: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Keep a group's proposed ``[lo, hi]`` only if exact counts show it holds position ``k``.
+
+    ``state`` has ``by, k, lo, hi, below, new_lo, new_hi``: the current
+    bracket (``below`` values lie under ``lo``) and a proposed narrower one.
+    """
+    v = F.col(value)
+    in_current = (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
+    counted = vals.join(state, by).where(in_current).groupBy(
+        *by, "k", "lo", "hi", "below", "new_lo", "new_hi"
+    ).agg(
+        F.count(F.when(v < F.col("new_lo"), 1)).alias("under"),
+        F.count(F.when((v >= F.col("new_lo")) & (v <= F.col("new_hi")), 1)).alias("inside"),
+    )
+    below_new = F.col("below") + F.col("under")
+    holds = (below_new < F.col("k")) & (F.col("k") <= below_new + F.col("inside"))
+    return counted.select(
+        *by,
+        "k",
+        F.when(holds, F.col("new_lo")).otherwise(F.col("lo")).alias("lo"),
+        F.when(holds, F.col("new_hi")).otherwise(F.col("hi")).alias("hi"),
+        F.when(holds, below_new).otherwise(F.col("below")).alias("below"),
+    )
+
+
+def _within(vals: DataFrame, state: DataFrame, by: list[str], value: str) -> DataFrame:
+    v = F.col(value)
+    return vals.join(state, by).where(
+        (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
+    )
+
+
 def exact_lower_median(
-    df: DataFrame, by: Sequence[str], value: str, accuracy: int = QUANTILE_ACCURACY
+    df: DataFrame, by: Sequence[str], value: str, accuracy: int = 1000, grid: int = 1000
 ) -> DataFrame:
-    """Per group: n non-NULL values and the value at position ceil(n / 2) in ascending order."""
+    """Per group: n non-NULL values and the value at position ceil(n / 2) in ascending order.
+
+    Round one brackets the median with a quantile sketch; round two sketches
+    only the bracketed values at ``grid`` evenly spaced ranks and narrows the
+    bracket around the wanted rank.  Exact counts check each bracket (a
+    bracket that fails the check is not narrowed), and only the values in
+    the final bracket, a few per million of a group, are ranked.
+    """
     by = list(by)
-    vals = materialize(df.where(F.col(value).isNotNull()).select(*by, value), "median_values")
     eps = 2.0 / accuracy
-    sketch = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+    vals = materialize(df.where(F.col(value).isNotNull()).select(*by, value), "median_values")
+
+    first = vals.groupBy(*by).agg(
+        F.ceil(F.count(F.lit(1)) / 2).alias("k"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-    ).select(*by, "n", F.ceil(F.col("n") / 2).alias("k"), F.col("_b")[0].alias("lo"), F.col("_b")[1].alias("hi"))
-    v = F.col(value)
-    checked = vals.join(sketch, by).groupBy(*by, "n", "k", "lo", "hi").agg(
-        F.count(F.when(v < F.col("lo"), 1)).alias("below"),
-        F.count(F.when((v >= F.col("lo")) & (v <= F.col("hi")), 1)).alias("inside"),
     )
-    holds = (F.col("below") < F.col("k")) & (F.col("k") <= F.col("below") + F.col("inside"))
-    bounds = checked.select(
-        *by,
-        "n",
-        "k",
-        F.when(holds, F.col("lo")).alias("lo"),
-        F.when(holds, F.col("hi")).alias("hi"),
-        F.when(holds, F.col("below")).otherwise(F.lit(0)).alias("below"),
+    state = first.select(
+        *by, "k",
+        F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"),
+        F.lit(0).cast("long").alias("below"),
+        F.col("_b")[0].alias("new_lo"), F.col("_b")[1].alias("new_hi"),
     )
-    within = vals.join(bounds, by).where(
-        (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
+    state = materialize(_checked_bounds(vals, state, by, value), "median_bracket")
+
+    cand = _within(vals, state, by, value)
+    points = [i / grid for i in range(grid + 1)]
+    second = cand.groupBy(*by, "k", "lo", "hi", "below").agg(
+        F.count(F.lit(1)).alias("m"),
+        F.percentile_approx(value, points, accuracy).alias("_g"),
     )
+    target = (F.col("k") - F.col("below")) / F.col("m")
+    lo_i = F.greatest(F.lit(0), F.floor((target - eps) * grid).cast("int"))
+    hi_i = F.least(F.lit(grid), F.ceil((target + eps) * grid).cast("int"))
+    state = second.select(
+        *by, "k", "lo", "hi", "below",
+        F.col("_g")[lo_i].alias("new_lo"), F.col("_g")[hi_i].alias("new_hi"),
+    )
+    state = _checked_bounds(vals, state, by, value)
+
     position = F.col("below") + F.row_number().over(Window.partitionBy(*by).orderBy(value))
-    ranked = within.withColumn("_pos", position)
-    return ranked.where(F.col("_pos") == F.col("k")).select(*by, "n", F.col(value).alias("median"))
+    ranked = _within(vals, state, by, value).withColumn("_pos", position)
+    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    return ranked.where(F.col("_pos") == F.col("k")).select(*by, F.col(value).alias("median")).join(
+        counts, by
+    ).select(*by, "n", "median")
 
 
 # --- jobs over the stored raw tables ----------------------------------------

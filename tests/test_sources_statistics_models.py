@@ -130,3 +130,20 @@ def test_trajectory_clusters_separate_early_and_late_outbreaks(spark):
     assert len({out[f"e{i}"] for i in range(6)}) == 1
     assert len({out[f"l{i}"] for i in range(6)}) == 1
     assert out["e0"] != out["l0"]
+
+
+def test_exact_median_with_coarse_sketches(spark):
+    rng = random.Random(11)
+    groups = {
+        "spread": [rng.random() for _ in range(3001)],
+        "ties": [float(rng.randint(0, 3)) for _ in range(2000)],
+        "skewed": [0.0] * 1500 + [rng.random() for _ in range(20)],
+        "pair": [2.0, 1.0],
+    }
+    df = _values(spark, groups)
+    for accuracy, grid in ((10, 4), (50, 7), (3, 2)):
+        out = {r.country: (r.n, r.median)
+               for r in exact_lower_median(df, ["country"], "v", accuracy=accuracy, grid=grid).collect()}
+        for g, vals in groups.items():
+            vals = sorted(vals)
+            assert out[g] == (len(vals), vals[math.ceil(len(vals) / 2) - 1]), (g, accuracy, grid)
