@@ -276,8 +276,9 @@ def top_countries_by(reports: DataFrame, measure: str, k: int, how: str = "sum")
 def phase_trend(reports: DataFrame, phases: DataFrame, country: str) -> DataFrame:
     """Daily sums of one country, each date labelled with the lockdown phase covering it.
 
-    Dates are aggregated first; the few phase rows of the country join them
-    by range, as a broadcast of the small phase table on its measured size.
+    Dates are aggregated first.  Each phase of the country is expanded into
+    its days, so dates and phases meet in an equi-join on the date (the
+    phase days are few and Spark broadcasts them on their measured size).
     """
     daily = (
         of_country(reports, country)
@@ -285,9 +286,12 @@ def phase_trend(reports: DataFrame, phases: DataFrame, country: str) -> DataFram
         .groupBy("report_date")
         .agg(*[F.sum(m).alias(m) for m in PHASE_MEASURES])
     )
-    own = of_country(phases, country, "country_region").select("phase", "start_date", "end_date").distinct()
-    cond = F.col("report_date").between(F.col("start_date"), F.col("end_date"))
-    return daily.join(own, cond, "left").select("report_date", "phase", *PHASE_MEASURES)
+    phase_days = (
+        of_country(phases, country, "country_region")
+        .select("phase", F.explode(F.sequence("start_date", "end_date")).alias("report_date"))
+        .distinct()
+    )
+    return daily.join(phase_days, "report_date", "left").select("report_date", "phase", *PHASE_MEASURES)
 
 
 # --- jobs over the stored raw tables ----------------------------------------

@@ -53,6 +53,7 @@ def test_core_questions_stay_in_the_jvm(spark, tmp_path, root_sf001):
         q.monthly_deaths(reports),
         t.rolling_new_cases(reports),
         t.place_daily_new_cases(reports),
+        t.phase_trend(reports, read_lockdown_phases(spark, root_sf001), "India"),
         cleaning.load_reports(spark, root_sf001),
     ):
         plan = _plan(df)
