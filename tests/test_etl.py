@@ -1,4 +1,4 @@
-"""The load pipeline, catalog registration and exports keep every report row intact."""
+"""The load job, catalog registration and exports keep every report row intact."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_rows
-from outbreak_analytics.plans import cleaning, pipeline
+from outbreak_analytics.plans import cleaning, etl
 from outbreak_analytics.plans import questions as q
 from outbreak_analytics.schema import REPORT_COLUMNS
 
@@ -20,8 +20,8 @@ def root_of(scale):
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize(
     "job",
-    [pipeline.build_reports, pipeline.evolving_merge_table, pipeline.partitioned_export,
-     pipeline.bucketed_table],
+    [etl.build_reports, etl.evolving_merge_table, etl.partitioned_export,
+     etl.bucketed_table],
     ids=lambda j: j.__name__,
 )
 def test_stored_tables_hold_every_report_row(spark, job, scale):
@@ -32,20 +32,20 @@ def test_stored_tables_hold_every_report_row(spark, job, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_clean_layout_matches_reference(spark, scale):
     root = root_of(scale)
-    assert_same_rows(pipeline.clean_layout(spark, root), cleaning.CLEAN_LAYOUT_SQL, root)
+    assert_same_rows(etl.clean_layout(spark, root), cleaning.CLEAN_LAYOUT_SQL, root)
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_stage_counts_match_reference(spark, scale):
     root = root_of(scale)
-    assert_same_rows(pipeline.stage_count_audit(spark, root), cleaning.STAGE_COUNT_AUDIT_SQL, root)
+    assert_same_rows(etl.stage_count_audit(spark, root), cleaning.STAGE_COUNT_AUDIT_SQL, root)
 
 
 def test_audit_table_accumulates_runs(spark):
     root = root_of("sf0.01")
-    pipeline.stage_count_audit(spark, root).collect()
-    pipeline.stage_count_audit(spark, root).collect()
-    stored = spark.read.parquet(pipeline.audit_table_path(spark))
+    etl.stage_count_audit(spark, root).collect()
+    etl.stage_count_audit(spark, root).collect()
+    stored = spark.read.parquet(etl.audit_table_path(spark))
     runs = stored.select("run_id").distinct().count()
     assert runs >= 2
     assert stored.groupBy("run_id").count().where(F.col("count") != 5).count() == 0
@@ -53,7 +53,7 @@ def test_audit_table_accumulates_runs(spark):
 
 def test_compressed_csv_round_trip(spark):
     root = root_of("odd")
-    out = pipeline.compressed_csv_export(spark, root)
+    out = etl.compressed_csv_export(spark, root)
     text = {"fips", "admin", "country", "province", "report_time", "combined_key"}
     # CSV cannot tell an empty text from NULL, so compare with empty texts as NULL.
     cols = ", ".join(f"nullif({c}, '') AS {c}" if c in text else c for c in REPORT_COLUMNS)
@@ -65,7 +65,7 @@ def test_compressed_csv_round_trip(spark):
 
 def test_single_file_export(spark):
     root = root_of("sf0.01")
-    row = pipeline.single_file_csv_export(spark, root).collect()[0]
+    row = etl.single_file_csv_export(spark, root).collect()[0]
     _, rows = duck_rows(f"SELECT count(*) FROM ({cleaning.BUILD_REPORTS_SQL})", root)
     assert row.file_count == 1
     assert row.row_count == rows[0][0]
@@ -74,7 +74,7 @@ def test_single_file_export(spark):
 
 def test_publish_exports_counts_every_row(spark):
     root = root_of("sf0.01")
-    got = {r.export: r.row_count for r in pipeline.publish_exports(spark, root).collect()}
+    got = {r.export: r.row_count for r in etl.publish_exports(spark, root).collect()}
     _, rows = duck_rows(f"SELECT count(*) FROM ({cleaning.BUILD_REPORTS_SQL})", root)
     assert set(got) == {"csv_single", "parquet", "csv_bzip2", "csv_gzip", "partitioned", "bucketed"}
     assert set(got.values()) == {rows[0][0]}
@@ -82,8 +82,8 @@ def test_publish_exports_counts_every_row(spark):
 
 def test_register_catalog_is_rerunnable(spark):
     root = root_of("sf0.01")
-    first = {r.name: (r.kind, r.row_count) for r in pipeline.register_reports_catalog(spark, root).collect()}
-    second = {r.name: (r.kind, r.row_count) for r in pipeline.register_reports_catalog(spark, root).collect()}
+    first = {r.name: (r.kind, r.row_count) for r in etl.register_reports_catalog(spark, root).collect()}
+    second = {r.name: (r.kind, r.row_count) for r in etl.register_reports_catalog(spark, root).collect()}
     assert first == second
     _, phases = duck_rows(cleaning.with_reports_sql(q.LOCKDOWN_PHASE_GROWTH_SQL), root)
     assert first["lockdown"] == ("view", len(phases))
