@@ -133,3 +133,30 @@ def test_partition_values_with_odd_characters_survive(spark, tmp_path):
     path = write_partitioned(full, str(tmp_path / "parts"))
     back = {(r.country, r.province) for r in read_partitioned(spark, path, schema).collect()}
     assert back == set(names)
+
+
+def test_empty_partition_value_reads_back_null(spark, tmp_path):
+    from outbreak_analytics.schema import REPORTS_SCHEMA
+    from outbreak_analytics.sinks.files import read_partitioned, write_partitioned
+
+    # made-up rows: one with an empty province
+    df = spark.createDataFrame([("A", "", 1), ("A", "p", 2)], "country string, province string, confirmed long")
+    full = df.select(*[
+        (F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in REPORTS_SCHEMA.fields
+    ])
+    path = write_partitioned(full, str(tmp_path / "parts"))
+    back = {(r.province, r.confirmed) for r in read_partitioned(spark, path, REPORTS_SCHEMA).collect()}
+    assert back == {(None, 1), ("p", 2)}
+
+
+def test_stage_counts_report_zero_for_an_empty_layout(spark):
+    from outbreak_analytics.schema import RAW_LAYOUT_SCHEMAS
+
+    # made-up rows: two repeats in v1, nothing in v2
+    v1 = spark.createDataFrame(
+        [(1, "p", "c", "1/2/2020 3:04", 1, 0, 0), (2, "p", "c", "1/2/2020 3:04", 1, 0, 0)], RAW_LAYOUT_SCHEMAS["v1"]
+    )
+    v2 = spark.createDataFrame([], RAW_LAYOUT_SCHEMAS["v2"])
+    got = {r.stage: r.row_count for r in etl.stage_counts({"v1": v1, "v2": v2}).collect()}
+    assert got == {"v1": 1, "v2": 0, "v3": 0, "v4": 0, "merged": 1}
