@@ -73,6 +73,32 @@ def weekly_fatality(reports: DataFrame, days: int = 7) -> DataFrame:
     return sums.withColumn("cfr_7d", cfr)
 
 
+def accelerating_provinces(reports: DataFrame, weeks: int = 3, days: int = 7) -> DataFrame:
+    """Provinces whose trailing mean of daily new cases rose in each of the last ``weeks`` weeks.
+
+    A province's series is its confirmed total per date (sums over its rows,
+    dates with a NULL total skipped).  The trailing ``days``-day mean of its
+    new cases is read on the table's latest date and on each date ``days``
+    apart before it; a province qualifies when all of them are present and
+    each is larger than the one a week earlier.
+    """
+    series = daily_totals(reports, ["country", "province"], "confirmed")
+    means = with_change(series, "confirmed", ["country", "province"]).withColumn(
+        "avg_7d", trailing_mean("new_cases", ["country", "province"], days)
+    )
+    last = latest_date(reports)
+    names = [f"avg_7d_{i}w_ago" if i else "avg_7d_now" for i in range(weeks + 1)]
+    picks = [
+        F.max(F.when(F.col("report_date") == F.date_sub(last, i * days), F.col("avg_7d"))).alias(n)
+        for i, n in enumerate(names)
+    ]
+    per_province = means.groupBy("country", "province").agg(*picks)
+    rising = F.lit(True)
+    for newer, older in zip(names, names[1:]):
+        rising = rising & (F.col(newer) > F.col(older))
+    return per_province.where(rising)
+
+
 def recovery_ratio(reports: DataFrame) -> DataFrame:
     """Latest recovered as a share of latest confirmed per country, all places counted."""
     per_country = totals(snapshot(reports), ["country"], ["confirmed", "recovered"])
@@ -317,6 +343,11 @@ def case_fatality_trend_by_country(spark: SparkSession, root: str) -> DataFrame:
     return weekly_fatality(load_reports(spark, root))
 
 
+def province_growth_acceleration(spark: SparkSession, root: str) -> DataFrame:
+    """Provinces whose seven-day mean of new cases rose in each of the last three weeks."""
+    return accelerating_provinces(load_reports(spark, root))
+
+
 def recovery_ratio_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Share of latest confirmed cases reported recovered, per country."""
     return recovery_ratio(load_reports(spark, root))
@@ -451,6 +482,25 @@ SELECT country, report_date, CAST(new_cases_7d AS BIGINT) AS new_cases_7d,
 FROM s
 """
 
+PROVINCE_GROWTH_ACCELERATION_SQL = f"""
+WITH s AS (SELECT country, province, report_date, sum(confirmed) AS confirmed FROM reports
+           WHERE report_date IS NOT NULL GROUP BY country, province, report_date
+           HAVING sum(confirmed) IS NOT NULL),
+c AS (SELECT *, confirmed - lag(confirmed) OVER (PARTITION BY country, province ORDER BY report_date) AS nc FROM s),
+a AS (SELECT x.country, x.province, x.report_date,
+             (SELECT avg(y.nc) FROM c y WHERE y.country = x.country AND y.province = x.province
+                AND y.report_date BETWEEN x.report_date - INTERVAL 6 DAY AND x.report_date) AS avg_7d
+      FROM c x),
+w AS (SELECT country, province,
+             max(CASE WHEN report_date = {_LATEST} THEN avg_7d END) AS avg_7d_now,
+             max(CASE WHEN report_date = {_LATEST} - INTERVAL 7 DAY THEN avg_7d END) AS avg_7d_1w_ago,
+             max(CASE WHEN report_date = {_LATEST} - INTERVAL 14 DAY THEN avg_7d END) AS avg_7d_2w_ago,
+             max(CASE WHEN report_date = {_LATEST} - INTERVAL 21 DAY THEN avg_7d END) AS avg_7d_3w_ago
+      FROM a GROUP BY country, province)
+SELECT * FROM w
+WHERE avg_7d_now > avg_7d_1w_ago AND avg_7d_1w_ago > avg_7d_2w_ago AND avg_7d_2w_ago > avg_7d_3w_ago
+"""
+
 RECOVERY_RATIO_BY_COUNTRY_SQL = f"""
 SELECT country, confirmed, recovered,
        CASE WHEN confirmed = 0 THEN NULL ELSE recovered::DOUBLE / confirmed END AS recovery_ratio

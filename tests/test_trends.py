@@ -31,6 +31,7 @@ CASES = [
     (t.daily_new_deaths_by_country, t.DAILY_NEW_DEATHS_BY_COUNTRY_SQL),
     (t.recovery_ratio_by_country, t.RECOVERY_RATIO_BY_COUNTRY_SQL),
     (t.case_fatality_trend_by_country, t.CASE_FATALITY_TREND_BY_COUNTRY_SQL),
+    (t.province_growth_acceleration, t.PROVINCE_GROWTH_ACCELERATION_SQL),
 ]
 
 
