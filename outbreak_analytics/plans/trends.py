@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outbreak_analytics.functions.metrics import fatality_ratio, ratio
+from outbreak_analytics.functions.text import normalized_fips
 from outbreak_analytics.operators.aggregates import totals
 from outbreak_analytics.operators.ranking import dense_ranked, top_k
 from outbreak_analytics.operators.series import (
@@ -140,10 +141,11 @@ def week_over_week(reports: DataFrame) -> DataFrame:
     ).select("country", "report_date", "confirmed", "confirmed_week_before", "growth")
 
 
-def doubling_time(reports: DataFrame) -> DataFrame:
-    """Days from the latest earlier date holding at most half the latest total, per country."""
-    series = country_confirmed_series(reports)
-    whole = Window.partitionBy("country")
+def doubling_time(reports: DataFrame, by: tuple[str, ...] = ("country",)) -> DataFrame:
+    """Days from the latest earlier date holding at most half the latest total, per group."""
+    by = list(by)
+    series = daily_totals(reports, by, "confirmed")
+    whole = Window.partitionBy(*by)
     marked = series.withColumns(
         {
             "latest_date": F.max("report_date").over(whole),
@@ -157,13 +159,21 @@ def doubling_time(reports: DataFrame) -> DataFrame:
             F.col("report_date"),
         )
     )
-    out = marked.groupBy("country").agg(
+    out = marked.groupBy(*by).agg(
         F.first("latest_date").alias("latest_date"),
         F.first("latest_total").alias("confirmed"),
         half_date.alias("half_date"),
     )
     days = F.when(F.col("confirmed") != 0, F.datediff("latest_date", "half_date"))
-    return out.select("country", "latest_date", "confirmed", days.cast("int").alias("doubling_days"))
+    return out.select(*by, "latest_date", "confirmed", days.cast("int").alias("doubling_days"))
+
+
+def county_doubling(reports: DataFrame) -> DataFrame:
+    """Doubling time of each US county's confirmed total, counties keyed by five-digit code."""
+    counties = reports.where(F.col("country") == "US").withColumn("fips", normalized_fips("fips")).where(
+        F.col("fips").isNotNull()
+    )
+    return doubling_time(counties, ("fips",))
 
 
 def peak_day(reports: DataFrame) -> DataFrame:
@@ -368,6 +378,11 @@ def doubling_time_by_country(spark: SparkSession, root: str) -> DataFrame:
     return doubling_time(load_reports(spark, root))
 
 
+def county_doubling_time(spark: SparkSession, root: str) -> DataFrame:
+    """Days each US county took to double its confirmed total up to its latest date."""
+    return county_doubling(load_reports(spark, root))
+
+
 def peak_day_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Date and size of each country's largest single-day rise."""
     return peak_day(load_reports(spark, root))
@@ -546,6 +561,22 @@ SELECT l.country, l.latest_date, l.confirmed,
 FROM l
 """
 
+COUNTY_DOUBLING_TIME_SQL = """
+WITH s AS (SELECT lpad(regexp_extract(fips, '^([0-9]{1,5})(\\.0+)?$', 1), 5, '0') AS fips, report_date,
+                  CAST(sum(confirmed) AS BIGINT) AS confirmed
+           FROM reports WHERE country = 'US' AND regexp_full_match(fips, '[0-9]{1,5}(\\.0+)?')
+             AND report_date IS NOT NULL
+           GROUP BY 1, 2 HAVING sum(confirmed) IS NOT NULL),
+l AS (SELECT fips, max(report_date) AS latest_date, arg_max(confirmed, report_date) AS confirmed
+      FROM s GROUP BY fips)
+SELECT l.fips, l.latest_date, l.confirmed,
+       CASE WHEN l.confirmed = 0 THEN NULL ELSE
+         CAST(date_diff('day', (SELECT max(s.report_date) FROM s WHERE s.fips = l.fips
+              AND s.report_date < l.latest_date AND s.confirmed * 2 <= l.confirmed), l.latest_date) AS INTEGER)
+       END AS doubling_days
+FROM l
+"""
+
 PEAK_DAY_BY_COUNTRY_SQL = f"""
 WITH s AS ({_COUNTRY_SERIES}),
 r AS (SELECT country, report_date,
