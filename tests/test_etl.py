@@ -41,6 +41,18 @@ def test_stage_counts_match_reference(spark, scale):
     assert_same_rows(etl.stage_count_audit(spark, root), cleaning.STAGE_COUNT_AUDIT_SQL, root)
 
 
+def test_load_job_audits_the_counts_it_wrote(spark):
+    root = root_of("odd")
+    table = etl.build_reports(spark, root)
+    n = table.count()
+    stored = spark.read.parquet(etl.audit_table_path(spark))
+    last = stored.orderBy(F.col("recorded_at").desc()).first().run_id
+    counts = {r.stage: r.row_count for r in stored.where(F.col("run_id") == last).collect()}
+    _, rows = duck_rows(cleaning.STAGE_COUNT_AUDIT_SQL, root)
+    assert counts == {stage: count for stage, count in rows}
+    assert counts["merged"] == n
+
+
 def test_audit_table_accumulates_runs(spark):
     root = root_of("sf0.01")
     etl.stage_count_audit(spark, root).collect()
