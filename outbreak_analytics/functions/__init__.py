@@ -1,0 +1 @@
+"""Column expressions: text cleaning, update-time parsing, epidemic metrics."""

@@ -1,0 +1 @@
+"""Writers and storage: exports, the growing-schema table, shared storage folders."""

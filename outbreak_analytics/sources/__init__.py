@@ -1,0 +1 @@
+"""Readers: stored Parquet input tables, layout CSV folders, relational staging tables."""
