@@ -213,6 +213,24 @@ def country_variants(reports: DataFrame) -> DataFrame:
     )
 
 
+def reporting_lag(reports: DataFrame) -> DataFrame:
+    """Per country and date: rows with an update time and the median update hour (UTC).
+
+    A late median hour marks a country whose places report late in the day.
+    The exact median runs over seconds of the day, so its buffer holds at
+    most 86,400 distinct values per group, however many rows the group has.
+    """
+    secs = F.pmod(F.unix_seconds("report_ts"), F.lit(86400))
+    return (
+        reports.where(F.col("report_ts").isNotNull())
+        .groupBy("country", "report_date")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            (F.median(secs) / 3600.0).alias("median_update_hour"),
+        )
+    )
+
+
 def latest_date_rows(reports: DataFrame) -> DataFrame:
     """The latest report date and how many rows carry it; one row."""
     per_date = (
@@ -281,6 +299,11 @@ def snapshot_on_date(spark: SparkSession, root: str, on: str = "2020-08-01") ->
     return snapshot(load_reports(spark, root), on)
 
 
+def country_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Median update hour of each country's reports per date."""
+    return reporting_lag(load_reports(spark, root))
+
+
 def latest_report_date(spark: SparkSession, root: str) -> DataFrame:
     """The latest report date and how many rows carry it."""
     return latest_date_rows(load_reports(spark, root))
@@ -397,6 +420,12 @@ WHERE normalized IN (SELECT normalized FROM c GROUP BY normalized HAVING count(*
 
 SNAPSHOT_ON_DATE_SQL = "SELECT * FROM reports WHERE report_date = DATE '2020-08-01'"
 
+COUNTRY_REPORTING_LAG_SQL = """
+SELECT country, report_date, count(*) AS reports,
+       median(CAST(epoch(report_ts) AS BIGINT) % 86400) / 3600.0 AS median_update_hour
+FROM reports WHERE report_ts IS NOT NULL GROUP BY country, report_date
+"""
+
 LATEST_REPORT_DATE_SQL = """
 SELECT max(report_date) AS latest_date,
        (SELECT count(*) FROM reports WHERE report_date = (SELECT max(report_date) FROM reports)) AS rows_on_latest
