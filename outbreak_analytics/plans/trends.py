@@ -207,6 +207,27 @@ def place_activity(reports: DataFrame) -> DataFrame:
     )
 
 
+def reporting_streaks(reports: DataFrame) -> DataFrame:
+    """Per place: days with a report, number of unbroken runs of days, and the longest run.
+
+    Consecutive days share ``day number - rank`` (gaps and islands), so runs
+    come from two aggregations around one window over each place's days.
+    """
+    days = (
+        reports.where(F.col("report_date").isNotNull())
+        .select("combined_key", "report_date")
+        .distinct()
+    )
+    order = Window.partitionBy("combined_key").orderBy("report_date")
+    islands = days.withColumn("island", F.unix_date("report_date") - F.row_number().over(order))
+    runs = islands.groupBy("combined_key", "island").agg(F.count(F.lit(1)).alias("length"))
+    return runs.groupBy("combined_key").agg(
+        F.sum("length").alias("report_days"),
+        F.count(F.lit(1)).alias("streaks"),
+        F.max("length").alias("longest_streak"),
+    )
+
+
 def silent_places(reports: DataFrame, gap_days: int = 7) -> DataFrame:
     """Places whose last report is more than ``gap_days`` before the table's latest date."""
     last = (
@@ -398,6 +419,11 @@ def first_report_by_place(spark: SparkSession, root: str) -> DataFrame:
     return place_activity(load_reports(spark, root))
 
 
+def place_reporting_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive reporting days per place."""
+    return reporting_streaks(load_reports(spark, root))
+
+
 def stopped_reporting_places(spark: SparkSession, root: str, gap_days: int = 7) -> DataFrame:
     """Places silent for more than a week before the table's latest date."""
     return silent_places(load_reports(spark, root), gap_days)
@@ -601,6 +627,17 @@ SELECT combined_key, min(report_date) AS first_date, max(report_date) AS last_da
 FROM reports GROUP BY combined_key
 """
 
+PLACE_REPORTING_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT combined_key, report_date FROM reports WHERE report_date IS NOT NULL),
+i AS (SELECT combined_key,
+             date_diff('day', DATE '1970-01-01', report_date)
+               - row_number() OVER (PARTITION BY combined_key ORDER BY report_date) AS island FROM d),
+r AS (SELECT combined_key, island, count(*) AS length FROM i GROUP BY combined_key, island)
+SELECT combined_key, CAST(sum(length) AS BIGINT) AS report_days, count(*) AS streaks,
+       max(length) AS longest_streak
+FROM r GROUP BY combined_key
+"""
+
 STOPPED_REPORTING_PLACES_SQL = f"""
 SELECT combined_key, max(report_date) AS last_date,
        CAST(date_diff('day', max(report_date), {_LATEST}) AS INTEGER) AS days_silent

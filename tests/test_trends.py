@@ -33,6 +33,7 @@ CASES = [
     (t.case_fatality_trend_by_country, t.CASE_FATALITY_TREND_BY_COUNTRY_SQL),
     (t.province_growth_acceleration, t.PROVINCE_GROWTH_ACCELERATION_SQL),
     (t.county_doubling_time, t.COUNTY_DOUBLING_TIME_SQL),
+    (t.place_reporting_streaks, t.PLACE_REPORTING_STREAKS_SQL),
 ]
 
 
