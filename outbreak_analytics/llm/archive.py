@@ -51,8 +51,9 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, captured:
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), sha1_base32(html).alias("digest"))
     long_enough = F.octet_length("html") >= revisit_from
-    first = rows.where(long_enough).groupBy("digest").agg(F.min("page_id").alias("first"))
-    rows = rows.join(first, "digest", "left")
+    copies = rows.where(long_enough).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    # Stored, so that its size is known: Spark sends a small table to the pages and not the pages to it.
+    rows = rows.join(stored(copies.where("n > 1").select("digest", "first"), "archive-copies"), "digest", "left")
     revisit = long_enough & F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     # A payload that looks like the start of a record would end the one before it.
     plain = ~F.contains("html", F.lit(VERSION))
