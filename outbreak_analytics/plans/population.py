@@ -156,7 +156,8 @@ def county_hotspots(reports: DataFrame, lookup: DataFrame, days: int = 14, k: in
     """US counties with the most new cases per 100,000 residents over the last ``days`` days.
 
     Counties are keyed by their normalised five-digit code on both sides;
-    the lookup is reduced to one population per code (smallest uid) first.
+    the lookup is reduced to one population per code (smallest uid) first.  Of two
+    reports of a county on one date the larger counts.
     """
     last = latest_date(reports)
     first = F.date_sub(last, days)
@@ -165,8 +166,8 @@ def county_hotspots(reports: DataFrame, lookup: DataFrame, days: int = 14, k: in
         "fips5", normalized_fips("fips")
     ).where(F.col("fips5").isNotNull())
     per_county = rows.groupBy("fips5").agg(
-        F.sum(F.when(d == last, F.col("confirmed"))).alias("total_last"),
-        F.sum(F.when(d == first, F.col("confirmed"))).alias("total_first"),
+        F.max(F.when(d == last, F.col("confirmed"))).alias("total_last"),
+        F.max(F.when(d == first, F.col("confirmed"))).alias("total_first"),
         F.max(F.when(d == last, F.col("admin"))).alias("admin"),
         F.max(F.when(d == last, F.col("province"))).alias("province"),
     ).where(F.col("total_last").isNotNull())
@@ -317,8 +318,8 @@ US_COUNTY_HOTSPOTS_SQL = f"""
 WITH r AS (SELECT *, {_FIPS5.format(c='fips')} AS fips5 FROM reports
            WHERE country = 'US' AND regexp_full_match(fips, '[0-9]{{1,5}}(\\.0+)?')),
 t AS (SELECT fips5,
-             sum(CASE WHEN report_date = {_LATEST} THEN confirmed END) AS total_last,
-             sum(CASE WHEN report_date = {_LATEST} - INTERVAL 14 DAY THEN confirmed END) AS total_first,
+             max(CASE WHEN report_date = {_LATEST} THEN confirmed END) AS total_last,
+             max(CASE WHEN report_date = {_LATEST} - INTERVAL 14 DAY THEN confirmed END) AS total_first,
              max(CASE WHEN report_date = {_LATEST} THEN admin END) AS admin,
              max(CASE WHEN report_date = {_LATEST} THEN province END) AS province
       FROM r GROUP BY fips5),

@@ -437,5 +437,12 @@ HAVING count(*) > 0
 
 
 def lockdown_phase_growth_all_countries(spark: SparkSession, root: str) -> DataFrame:
-    """Change in the four measures across every lockdown phase of every listed country."""
-    return phase_growth(load_reports(spark, root), read_lockdown_phases(spark, root), by_country=True)
+    """Change in the four measures across every lockdown phase of every listed country.
+
+    The days between the first and the last phase boundary are picked before the
+    reports are deduplicated, so only their rows are shuffled.
+    """
+    phases = read_lockdown_phases(spark, root)
+    first, last = phases.agg(F.min("start_date"), F.max("end_date")).first()
+    reports = load_reports(spark, root).where(F.col("report_date").between(F.lit(first), F.lit(last)))
+    return phase_growth(reports, phases, by_country=True)

@@ -80,8 +80,9 @@ def exact_lower_median(
     Round one brackets the median with a quantile sketch; round two sketches
     only the bracketed values at ``grid`` evenly spaced ranks and narrows the
     bracket around the wanted rank.  Exact counts check each bracket (a
-    bracket that fails the check is not narrowed), and only the values in
-    the final bracket, a few per million of a group, are ranked.
+    bracket that fails the check is not narrowed).  Only the distinct values in
+    the final bracket are ranked, each with its number of rows, so many rows
+    that share the median value cost one row per task.
     """
     by = list(by)
     eps = 2.0 / accuracy
@@ -114,12 +115,12 @@ def exact_lower_median(
     )
     state = _checked_bounds(vals, state, by, value)
 
-    position = F.col("below") + F.row_number().over(Window.partitionBy(*by).orderBy(value))
-    ranked = _within(vals, state, by, value).withColumn("_pos", position)
+    distinct = _within(vals, state, by, value).groupBy(*by, "k", "below", value).agg(F.count(F.lit(1)).alias("_m"))
+    last = F.col("below") + F.sum("_m").over(Window.partitionBy(*by).orderBy(value))
+    ranked = distinct.withColumn("_last", last)
+    median = ranked.where((F.col("_last") >= F.col("k")) & (F.col("_last") - F.col("_m") < F.col("k")))
     counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    return ranked.where(F.col("_pos") == F.col("k")).select(*by, F.col(value).alias("median")).join(
-        counts, by
-    ).select(*by, "n", "median")
+    return median.select(*by, F.col(value).alias("median")).join(counts, by).select(*by, "n", "median")
 
 
 # --- jobs over the stored raw tables ----------------------------------------

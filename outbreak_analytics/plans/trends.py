@@ -7,6 +7,8 @@ a DataFrame-level function over ``reports`` and a ``(spark, root)`` job.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,20 +52,40 @@ def daily_new_deaths(reports: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def place_changes(reports: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """Daily changes per group and date, summed from each place's own running totals.
+
+    ``measures`` maps a running total to the name of its change.  A place's
+    total on a date is its largest value there, its change the difference to its
+    closest earlier date with a value; its first value is no change.  So a double
+    report counts once, and a place that misses a date neither leaves nor enters
+    the sum.  ``<measure>_seen`` is what places reported so far, each at its
+    latest value.
+    """
+    place = [*by, "combined_key"]
+    daily = (
+        reports.where(F.col("report_date").isNotNull())
+        .groupBy(*place, "report_date")
+        .agg(*[F.max(m).alias(m) for m in measures])
+    )
+    before = Window.partitionBy(*place).orderBy("report_date").rowsBetween(Window.unboundedPreceding, -1)
+    previous = {f"_{m}": F.last(m, ignorenulls=True).over(before) for m in measures}
+    changes = [F.sum(F.col(m) - F.col(f"_{m}")).alias(name) for m, name in measures.items()]
+    growth = [F.sum(F.col(m) - F.coalesce(f"_{m}", F.lit(0))).alias(f"{m}_grown") for m in measures]
+    summed = daily.withColumns(previous).groupBy(*by, "report_date").agg(*changes, *growth)
+    so_far = Window.partitionBy(*by).orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    seen = [F.sum(f"{m}_grown").over(so_far).alias(f"{m}_seen") for m in measures]
+    return summed.select(*by, "report_date", *measures.values(), *seen)
+
+
 def weekly_fatality(reports: DataFrame, days: int = 7) -> DataFrame:
     """Fatality ratio of the trailing ``days`` days per country: new deaths over new cases.
 
     Unlike the cumulative ratio it follows the current state of the outbreak.
-    Dates need both a confirmed and a deaths total; the ratio is NULL when
+    New deaths and cases come from :func:`place_changes`; the ratio is NULL when
     the window's new cases are not positive.
     """
-    daily = (
-        reports.where(F.col("report_date").isNotNull())
-        .groupBy("country", "report_date")
-        .agg(F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"))
-        .where(F.col("confirmed").isNotNull() & F.col("deaths").isNotNull())
-    )
-    changes = with_change(with_change(daily, "confirmed", ["country"]), "deaths", ["country"], "new_deaths")
+    changes = place_changes(reports, ["country"], {"confirmed": "new_cases", "deaths": "new_deaths"})
     w = Window.partitionBy("country").orderBy(F.unix_date("report_date")).rangeBetween(-(days - 1), 0)
     sums = changes.select(
         "country", "report_date",
@@ -75,18 +97,17 @@ def weekly_fatality(reports: DataFrame, days: int = 7) -> DataFrame:
 
 
 def accelerating_provinces(reports: DataFrame, weeks: int = 3, days: int = 7) -> DataFrame:
-    """Provinces whose trailing mean of daily new cases rose in each of the last ``weeks`` weeks.
+    """Provinces whose daily new cases rose in each of the last ``weeks`` weeks.
 
-    A province's series is its confirmed total per date (sums over its rows,
-    dates with a NULL total skipped).  The trailing ``days``-day mean of its
-    new cases is read on the table's latest date and on each date ``days``
-    apart before it; a province qualifies when all of them are present and
-    each is larger than the one a week earlier.
+    New cases come from :func:`place_changes`.  Their sum over ``days`` days,
+    divided by ``days``, is read on the table's latest date and on each date
+    ``days`` apart before it; a province qualifies when all of them are present
+    and each is larger than the one a week earlier.
     """
-    series = daily_totals(reports, ["country", "province"], "confirmed")
-    means = with_change(series, "confirmed", ["country", "province"]).withColumn(
-        "avg_7d", trailing_mean("new_cases", ["country", "province"], days)
-    )
+    by = ["country", "province"]
+    changes = place_changes(reports, by, {"confirmed": "new_cases"})
+    week = Window.partitionBy(*by).orderBy(F.unix_date("report_date")).rangeBetween(-(days - 1), 0)
+    means = changes.withColumn("avg_7d", F.sum("new_cases").over(week) / days)
     last = latest_date(reports)
     names = [f"avg_7d_{i}w_ago" if i else "avg_7d_now" for i in range(weeks + 1)]
     picks = [
@@ -141,10 +162,10 @@ def week_over_week(reports: DataFrame) -> DataFrame:
     ).select("country", "report_date", "confirmed", "confirmed_week_before", "growth")
 
 
-def doubling_time(reports: DataFrame, by: tuple[str, ...] = ("country",)) -> DataFrame:
+def doubling_time(reports: DataFrame, by: tuple[str, ...] = ("country",), how: str = "sum") -> DataFrame:
     """Days from the latest earlier date holding at most half the latest total, per group."""
     by = list(by)
-    series = daily_totals(reports, by, "confirmed")
+    series = daily_totals(reports, by, "confirmed", how)
     whole = Window.partitionBy(*by)
     marked = series.withColumns(
         {
@@ -169,11 +190,11 @@ def doubling_time(reports: DataFrame, by: tuple[str, ...] = ("country",)) -> Dat
 
 
 def county_doubling(reports: DataFrame) -> DataFrame:
-    """Doubling time of each US county's confirmed total, counties keyed by five-digit code."""
+    """Doubling time of each US county, keyed by five-digit code; of two reports on a date the larger counts."""
     counties = reports.where(F.col("country") == "US").withColumn("fips", normalized_fips("fips")).where(
         F.col("fips").isNotNull()
     )
-    return doubling_time(counties, ("fips",))
+    return doubling_time(counties, ("fips",), how="max")
 
 
 def peak_day(reports: DataFrame) -> DataFrame:
@@ -505,12 +526,17 @@ SELECT a.country, a.report_date, a.deaths, a.new_deaths,
 FROM c a
 """
 
-CASE_FATALITY_TREND_BY_COUNTRY_SQL = """
-WITH d AS (SELECT country, report_date, sum(confirmed) AS confirmed, sum(deaths) AS deaths FROM reports
-           WHERE report_date IS NOT NULL GROUP BY country, report_date
-           HAVING sum(confirmed) IS NOT NULL AND sum(deaths) IS NOT NULL),
-c AS (SELECT *, confirmed - lag(confirmed) OVER (PARTITION BY country ORDER BY report_date) AS nc,
-                deaths - lag(deaths) OVER (PARTITION BY country ORDER BY report_date) AS nd FROM d),
+#: Changes per place; {by} lists the columns of a group.
+_PLACE_CHANGES = """
+p AS (SELECT {by}, combined_key, report_date, max(confirmed) AS c, max(deaths) AS d FROM reports
+      WHERE report_date IS NOT NULL GROUP BY {by}, combined_key, report_date),
+q AS (SELECT {by}, report_date, c - last_value(c IGNORE NULLS) OVER w AS nc, d - last_value(d IGNORE NULLS) OVER w AS nd
+      FROM p WINDOW w AS (PARTITION BY {by}, combined_key ORDER BY report_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (SELECT {by}, report_date, sum(nc) AS nc, sum(nd) AS nd FROM q GROUP BY {by}, report_date)"""
+
+CASE_FATALITY_TREND_BY_COUNTRY_SQL = f"""
+WITH {_PLACE_CHANGES.format(by="country")},
 s AS (SELECT a.country, a.report_date,
              (SELECT sum(b.nc) FROM c b WHERE b.country = a.country
                 AND b.report_date BETWEEN a.report_date - INTERVAL 6 DAY AND a.report_date) AS new_cases_7d,
@@ -524,12 +550,9 @@ FROM s
 """
 
 PROVINCE_GROWTH_ACCELERATION_SQL = f"""
-WITH s AS (SELECT country, province, report_date, sum(confirmed) AS confirmed FROM reports
-           WHERE report_date IS NOT NULL GROUP BY country, province, report_date
-           HAVING sum(confirmed) IS NOT NULL),
-c AS (SELECT *, confirmed - lag(confirmed) OVER (PARTITION BY country, province ORDER BY report_date) AS nc FROM s),
+WITH {_PLACE_CHANGES.format(by="country, province")},
 a AS (SELECT x.country, x.province, x.report_date,
-             (SELECT avg(y.nc) FROM c y WHERE y.country = x.country AND y.province = x.province
+             (SELECT sum(y.nc) / 7.0 FROM c y WHERE y.country = x.country AND y.province = x.province
                 AND y.report_date BETWEEN x.report_date - INTERVAL 6 DAY AND x.report_date) AS avg_7d
       FROM c x),
 w AS (SELECT country, province,
@@ -589,10 +612,10 @@ FROM l
 
 COUNTY_DOUBLING_TIME_SQL = """
 WITH s AS (SELECT lpad(regexp_extract(fips, '^([0-9]{1,5})(\\.0+)?$', 1), 5, '0') AS fips, report_date,
-                  CAST(sum(confirmed) AS BIGINT) AS confirmed
+                  CAST(max(confirmed) AS BIGINT) AS confirmed
            FROM reports WHERE country = 'US' AND regexp_full_match(fips, '[0-9]{1,5}(\\.0+)?')
              AND report_date IS NOT NULL
-           GROUP BY 1, 2 HAVING sum(confirmed) IS NOT NULL),
+           GROUP BY 1, 2 HAVING max(confirmed) IS NOT NULL),
 l AS (SELECT fips, max(report_date) AS latest_date, arg_max(confirmed, report_date) AS confirmed
       FROM s GROUP BY fips)
 SELECT l.fips, l.latest_date, l.confirmed,

@@ -8,6 +8,7 @@ takes a fresh sub-folder, so reruns never clash with earlier outputs.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import PySparkException
@@ -25,12 +26,20 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, else its warehouse folder."""
+    """The session's shared checkpoint folder, else its warehouse folder.
+
+    ``spark.checkpoint.dir`` states that a folder is shared.  Without it, a
+    warehouse on the machine's own disk is refused on a cluster, where every
+    executor would write to a disk of its own.
+    """
     root = _context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.conf.get("spark.master", "")
+        if root.startswith(("file:", "/")) and not re.match(r"local($|\[)", master):
+            raise ValueError(f"{root} is local to each machine: name a shared folder in spark.checkpoint.dir")
     return root.rstrip("/")
 
 
