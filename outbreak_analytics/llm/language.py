@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outbreak_analytics.llm.storage import WRITE_SETTINGS, settings, with_columns_replaced
+from outbreak_analytics.llm.storage import WRITE_SETTINGS, settings, stored, with_columns_replaced
 from outbreak_analytics.sources.tables import table_path
 
 #: Hash buckets of byte n-grams, and the lengths of the n-grams.
@@ -103,7 +103,8 @@ def fit_centroids(
     """
     rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
     rows = rows.where("lang is not null and text rlike '\\\\p{L}'").withColumn("row", F.monotonically_increasing_id())
-    sizes = rows.groupBy("lang").count()
+    # Stored, so that its size is known: one row per language then goes to the texts and not the texts to it.
+    sizes = stored(rows.groupBy("lang").count(), "language-sizes")
     drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) * F.col("count") < sample_per_language * float(1 << 30)
     sample = rows.join(sizes, "lang").where(drawn).select("lang", "text")
     with settings(labelled.sparkSession, WRITE_SETTINGS):
