@@ -244,6 +244,27 @@ def latest_date_rows(reports: DataFrame) -> DataFrame:
     )
 
 
+def measure_consistency(reports: DataFrame) -> DataFrame:
+    """Per country and date, places with more deaths, or more known outcomes, than confirmed cases.
+
+    Values are compared within a row; a row with a NULL among them is no fault.
+    """
+
+    def fault(condition: str):
+        return F.max(F.coalesce(F.expr(condition), F.lit(False)))
+
+    places = (
+        reports.where(F.col("report_date").isNotNull())
+        .groupBy("country", "report_date", "combined_key")
+        .agg(fault("deaths > confirmed").alias("deaths"), fault("recovered + deaths > confirmed").alias("outcomes"))
+    )
+    return places.groupBy("country", "report_date").agg(
+        F.count(F.lit(1)).alias("places"),
+        F.count_if("deaths").alias("deaths_over_confirmed"),
+        F.count_if("outcomes").alias("outcomes_over_confirmed"),
+    )
+
+
 # --- jobs over the stored raw tables ----------------------------------------
 
 
@@ -431,3 +452,16 @@ SELECT max(report_date) AS latest_date,
        (SELECT count(*) FROM reports WHERE report_date = (SELECT max(report_date) FROM reports)) AS rows_on_latest
 FROM reports
 """
+
+
+def country_measure_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """How many places of each country report impossible counts on each date."""
+    return measure_consistency(load_reports(spark, root))
+
+
+COUNTRY_MEASURE_CONSISTENCY_SQL = """
+SELECT country, report_date, count(DISTINCT combined_key) AS places,
+       count(DISTINCT combined_key) FILTER (deaths > confirmed) AS deaths_over_confirmed,
+       count(DISTINCT combined_key) FILTER (recovered + deaths > confirmed) AS outcomes_over_confirmed
+FROM reports WHERE report_date IS NOT NULL GROUP BY country, report_date
+"""
