@@ -28,6 +28,7 @@ CASES = [
     (qa.snapshot_on_date, qa.SNAPSHOT_ON_DATE_SQL),
     (qa.latest_report_date, qa.LATEST_REPORT_DATE_SQL),
     (qa.country_reporting_lag, qa.COUNTRY_REPORTING_LAG_SQL),
+    (qa.country_measure_consistency, qa.COUNTRY_MEASURE_CONSISTENCY_SQL),
     (st.median_fatality_by_country, st.MEDIAN_FATALITY_BY_COUNTRY_SQL),
 ]
 
