@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from outbreak_analytics.sources.tables import table_path
 SPACE = "▁"
 #: Chunks that a worker remembers.
 REMEMBERED = 4_000_000
-#: Texts that are segmented side by side.
-TEXTS = 1000
+#: Bytes of text that are segmented side by side with a first one of any length.
+SIDE_BY_SIDE = 1 << 20
 #: Characters above which a chunk is merged on its own.
 LONG = 48
 #: No merge; above all ranks.
@@ -273,17 +275,25 @@ class Segmenter:
         self.keys = every[order]
 
 
+def parts(batches: Iterator[pa.RecordBatch], position: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded bytes of text, so that memory does not follow the length of texts."""
+    for batch in batches:
+        if batch.num_rows:
+            size = pc.fill_null(pc.binary_length(batch.column(position)), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // SIDE_BY_SIDE)) + 1
+            for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                yield batch.slice(begin, end - begin)
+
+
 def _encoded(position: int, pieces: Pieces, dropout: float, seed: int, variants: int):
     def run(batches):
         segmenter = Segmenter(pieces, dropout, seed, variants)
-        for batch in batches:
-            for begin in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(begin, TEXTS)
-                texts = part.column(position).cast(pa.binary())
-                ids, sizes = segmenter.encode([t or b"" for t in texts.to_pylist()])
-                offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-                lists = pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "token_ids"])
+        for part in parts(batches, position):
+            texts = part.column(position).cast(pa.binary())
+            ids, sizes = segmenter.encode([t or b"" for t in texts.to_pylist()])
+            offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.is_null())
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "token_ids"])
 
     return run
 
@@ -343,6 +353,27 @@ def decode(encoded: DataFrame, pieces: Pieces, ids_column: str = "token_ids") ->
     return source.mapInArrow(_decoded(columns.index(ids_column), pieces.decoded), f"{_fields(source)}, decoded string")
 
 
+def round_trip(documents: DataFrame, pieces: Pieces, text_column: str = "text", **options) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, without sending the ids from one Python worker to another.
+
+    Adds ``token_ids`` and ``restored``, whether they decode to exactly the text,
+    in place of ``text_column``; ``options`` are those of :func:`encode`.
+    """
+    columns = with_columns_replaced(documents, ["token_ids", "restored"])
+    source = documents.select(*[F.col(f"`{c}`") for c in columns])
+    options = {"dropout": 0.1, "seed": 0, "variants": 4} | options
+    at = columns.index(text_column)
+    encoding, decoding = _encoded(at, pieces, **options), _decoded(len(columns), pieces.decoded)
+
+    def run(batches):
+        for batch in decoding(encoding(batches)):
+            text, decoded = batch.column(at), batch.column(len(columns) + 1)
+            same = pc.or_(pc.fill_null(pc.equal(text, decoded), False), pc.and_(text.is_null(), decoded.is_null()))
+            yield batch.drop_columns([text_column, "decoded"]).append_column("restored", same)
+
+    return source.mapInArrow(run, f"{_fields(source.drop(text_column))}, token_ids array<int>, restored boolean")
+
+
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -351,10 +382,6 @@ def encoded_documents(spark: SparkSession, root: str, model_file: str | None = N
     """Token ids of every document, and whether they decode to exactly its text."""
     pieces = load_pieces(model_file or default_model())
     documents = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    restored = decode(encode(documents, pieces), pieces)
-    return restored.select(
-        "doc_id",
-        F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        "token_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("restored"),
+    return round_trip(documents, pieces).select(
+        "doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"), "token_ids", "restored"
     )

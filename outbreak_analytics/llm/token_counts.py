@@ -9,7 +9,16 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outbreak_analytics.llm.pieces import REMEMBERED, SPACE, TEXTS, Pieces, Segmenter, _fields, default_model, load_pieces
+from outbreak_analytics.llm.pieces import (
+    REMEMBERED,
+    SPACE,
+    Pieces,
+    Segmenter,
+    _fields,
+    default_model,
+    load_pieces,
+    parts,
+)
 from outbreak_analytics.llm.storage import with_columns_replaced
 from outbreak_analytics.sources.tables import table_path
 
@@ -79,11 +88,9 @@ class Counter(Segmenter):
 def _counted(position: int, pieces: Pieces, scores: dict[str, float]):
     def run(batches):
         counter = Counter(pieces, scores)
-        for batch in batches:
-            for begin in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(begin, TEXTS)
-                counts = counter.count([t or b"" for t in part.column(position).cast(pa.binary()).to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(counts)], names=[*part.schema.names, "n_tokens"])
+        for part in parts(batches, position):
+            counts = counter.count([t or b"" for t in part.column(position).cast(pa.binary()).to_pylist()])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(counts)], names=[*part.schema.names, "n_tokens"])
 
     return run
 

@@ -179,6 +179,21 @@ def test_pieces_restore_every_text(spark):
         assert all(r.decoded == r.text for r in result) and len(result) == len(made)
         encoded.setdefault(seed, []).append({r.doc_id: r.token_ids for r in result})
     assert encoded[1][0] == encoded[1][1] != encoded[2][0]
+    both = pieces.round_trip(spread(spark, made), vocabulary, dropout=0.3, seed=1)
+    assert both.columns == ["doc_id", "kept", "label", "token_ids", "restored"]
+    rows = both.collect()
+    assert {r.doc_id: r.token_ids for r in rows} == encoded[1][0] and all(r.restored for r in rows)
+
+
+def test_batches_are_cut_by_length():
+    import pyarrow as pa
+
+    texts = ["a" * 700_000, None, "b" * 700_000, "", "c" * 3_000_000, "d", "e"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    cut = list(pieces.parts([batch, batch.slice(0, 0)], 0))
+    assert [t for p in cut for t in p.column(0).to_pylist()] == texts
+    assert len(cut) == 3
+    assert all(sum(len(t or "") for t in p.column(0).to_pylist()[1:]) <= pieces.SIDE_BY_SIDE for p in cut)
 
 
 def test_long_and_short_chunks_merge_alike():
