@@ -213,6 +213,40 @@ def cases_nearby(days: DataFrame, lookup: DataFrame, reach_km: float = 200.0, re
     )
 
 
+
+def forecast_errors(days: DataFrame, horizon: int = 14, origins: int = 6) -> DataFrame:
+    """A forecast of new cases made on past days, per country, beside what came and what had been before.
+
+    The forecast lets the pace of the last week before each origin go on for
+    ``horizon`` days; later counts never enter it.  Only places with counts on
+    the origin and ``horizon`` days to either side take part.
+    """
+    latest = days.agg(F.max("report_date").alias("latest"))
+    back = F.datediff("latest", "report_date")
+    dated = days.join(F.broadcast(latest)).where(back <= horizon * (origins + 1))
+    # One total per place and day, for a fixed number of days.
+    totals = dated.groupBy("uid", "country", "latest").agg(
+        F.map_from_entries(F.collect_list(F.struct(back, "confirmed"))).alias("on")
+    )
+    steps = F.explode(F.sequence(F.lit(horizon), F.lit(horizon * origins), F.lit(horizon)))
+    each = totals.select("*", steps.alias("back"))
+
+    def total(shift: int) -> Column:
+        return F.try_element_at("on", F.col("back") + shift)
+
+    rises = each.select(
+        F.date_sub("latest", F.col("back")).alias("origin"), "country",
+        (total(-horizon) - total(0)).alias("actual"),
+        (total(0) - total(horizon)).alias("baseline"),
+        (total(0) - total(7)).alias("last_week"),
+    ).where("actual is not null and baseline is not null")
+    sums = rises.groupBy("origin", "country").agg(*[F.sum(c).alias(c) for c in ("actual", "baseline", "last_week")])
+    forecast = F.greatest(F.col("last_week") * (horizon / 7), F.lit(0.0))
+    return sums.select(
+        "origin", "country", "actual", "baseline", forecast.alias("forecast"),
+        F.abs(forecast - F.col("actual")).alias("abs_error"),
+    )
+
 # --- Jobs over stored tables ---------------------------------------------------
 
 
@@ -241,6 +275,11 @@ def cases_within_reach(spark: SparkSession, root: str) -> DataFrame:
     return cases_nearby(place_day_panel(spark, root), read_place_lookup(spark, root))
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far a 14-day case forecast was off on six past days, per country."""
+    return forecast_errors(place_day_panel(spark, root))
+
+
 # --- Reference SQL (DuckDB) over a relation ``reports`` -------------------------
 
 
@@ -347,6 +386,23 @@ SELECT w.*, (SELECT CAST(sum(cases) AS BIGINT) FROM n WHERE n.country = w.countr
 FROM waves w
 """
 
+FORECAST_ERRORS_SQL = f"""
+{_PANEL}, o AS (
+  SELECT (SELECT max(report_date) FROM p) - CAST(14 * k AS INTEGER) AS origin FROM range(1, 7) r(k)
+), s AS (
+  SELECT o.origin, now.country, CAST(sum(later.confirmed - now.confirmed) AS BIGINT) AS actual,
+         CAST(sum(now.confirmed - past.confirmed) AS BIGINT) AS baseline, sum(now.confirmed - week.confirmed) AS last_week
+  FROM o JOIN p now ON now.report_date = o.origin
+  JOIN p later ON later.uid = now.uid AND later.report_date = o.origin + 14
+  JOIN p past ON past.uid = now.uid AND past.report_date = o.origin - 14
+  JOIN p week ON week.uid = now.uid AND week.report_date = o.origin - 7
+  GROUP BY ALL
+)
+SELECT origin, country, actual, baseline, CAST(greatest(2 * last_week, 0) AS DOUBLE) AS forecast,
+       abs(forecast - actual) AS abs_error
+FROM s
+"""
+
 CASES_NEARBY_SQL = f"""
 {_PANEL}, latest AS (SELECT max(report_date) AS day FROM p), own AS (
   SELECT p.uid, p.country, p.province, p.admin, p.population, radians(l.latitude) AS a, radians(l.longitude) AS o,

@@ -13,6 +13,7 @@ CASES = [
     (places.country_new_cases_from_places, places.COUNTRY_NEW_CASES_SQL),
     (places.outbreak_waves_by_province, places.PROVINCE_WAVES_SQL),
     (places.cases_within_reach, places.CASES_NEARBY_SQL),
+    (places.forecast_backtest, places.FORECAST_ERRORS_SQL),
 ]
 
 
