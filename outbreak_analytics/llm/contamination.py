@@ -115,7 +115,7 @@ def _search(texts: list[bytes], size: int, least: float):
         for batch in batches:
             rows, items, shares = [], [], []
             for row, value in enumerate(batch.column(1).cast(pa.binary())):
-                text = (value.as_py() or b"").lower()
+                text = value.as_py() or b""
                 codes = word_codes(text)
                 if len(codes) < size:
                     continue
@@ -157,14 +157,14 @@ def contaminated(
     """Pairs of a document and an item that it contains.
 
     A document contains an item if it holds at least ``least`` of the item's
-    distinct ``words``-word shingles, letter case aside.  Candidates come from
+    distinct ``words``-word shingles, the case of letters of any script aside.  Candidates come from
     MinHash signatures of overlapping windows, one length for each size
     partition of the items; each is verified on the exact shingles of the whole
     document.  Items or texts that are NULL or shorter than one shingle match
     nothing.  Items are searched for in passes of bounded size.
     """
     spark = documents.sparkSession
-    source = documents.select(F.struct(F.col(id_column).alias(id_column)).alias("row"), F.col(text_column).alias("text"))
+    source = documents.select(F.struct(F.col(id_column).alias(id_column)).alias("row"), F.lower(text_column).alias("text"))
     id_type, item_type = source.schema["row"].dataType.simpleString(), items.schema[item_id].dataType.simpleString()
     result = None
     for block in _passes(items, item_id, item_text):

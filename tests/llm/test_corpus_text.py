@@ -165,6 +165,16 @@ def test_contamination_matches_exact_containment(spark):
     assert contamination.contaminated(spread(spark, made), benchmark.where("false")).count() == 0
 
 
+def test_contamination_ignores_case_of_accented_letters(spark):
+    item = "ÉCOLE Über Ñandú straße ÅNGSTRÖM żółw ΟΔΟΣ Ёлка"
+    made = [(1, f"before {item} after", None, None), (2, f"before {item.lower()} after", None, None)]
+    made += [(3, f"before {item.swapcase().replace('STRASSE', 'STRAßE')} after", None, None), (4, "école über", None, None)]
+    for text in (item, item.lower()):
+        benchmark = spark.createDataFrame([(7, text)], "item_id long, text string")
+        got = contamination.contaminated(spread(spark, made), benchmark, least=1.0).collect()
+        assert sorted(r.doc_id for r in got) == [1, 2, 3]
+
+
 def test_pieces_restore_every_text(spark):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_pieces(model_file)
