@@ -19,6 +19,8 @@ FUNCTIONS = 64
 SALTS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 #: Items searched for in one pass over the documents; bounds what each task is sent.
 ITEMS_PER_PASS = 5000
+#: Items of up to so many shingles are looked up by each of them: a window has too many others for a common minimum.
+FEW = 2
 #: Entries of the table that rules out most shingles; a power of two.
 SIEVE = 1 << 22
 
@@ -38,19 +40,20 @@ class Partition:
 
 @dataclass
 class Index:
-    """Items by size, and the hashes of all shingles that are a minimum of some item."""
+    """Items by size, those of few shingles by shingle, and the hashes of all shingles that can lead to an item."""
 
     partitions: list[Partition]
-    minimal: np.ndarray
+    short: dict[int, list[int]]
+    leading: np.ndarray
     sieve: np.ndarray
 
-    def holds(self, grams: np.ndarray) -> bool:
-        """Whether any shingle is a minimum of some item; otherwise no signature can match."""
+    def found(self, grams: np.ndarray) -> np.ndarray:
+        """The shingles that are a minimum of some item or belong to a short one; without any, nothing can match."""
         grams = grams[self.sieve[grams & np.uint64(SIEVE - 1)]]
         if not len(grams):
-            return False
-        places = np.searchsorted(self.minimal, grams)
-        return bool((self.minimal[np.minimum(places, len(self.minimal) - 1)] == grams).any())
+            return grams
+        places = np.searchsorted(self.leading, grams)
+        return grams[self.leading[np.minimum(places, len(self.leading) - 1)] == grams]
 
 
 def signature_keys(minima: np.ndarray) -> np.ndarray:
@@ -61,13 +64,19 @@ def signature_keys(minima: np.ndarray) -> np.ndarray:
 def index_items(texts: list[bytes], size: int) -> Index:
     """Items by size, so that each is sought in windows little longer than itself."""
     grouped: dict[int, list[tuple[np.ndarray, int]]] = {}
-    minimal = [np.empty(0, np.uint64)]
+    short: dict[int, list[int]] = {}
+    leading = [np.empty(0, np.uint64)]
     for item, text in enumerate(texts):
         codes = word_codes(text)
         if len(codes) >= size:
             grams = Hashes(codes).windows(size)
+            if len(own := np.unique(grams)) <= FEW:
+                leading.append(own)
+                for gram in own.tolist():
+                    short.setdefault(gram, []).append(item)
+                continue
             salted = grams * SALTS[:, None]
-            minimal.append(grams[salted.argmin(axis=1)])
+            leading.append(grams[salted.argmin(axis=1)])
             stretch = 1 << max(3, (len(grams) - 1).bit_length())
             keys = signature_keys(salted.min(axis=1, keepdims=True))[:, 0]
             grouped.setdefault(stretch, []).append((keys, item))
@@ -76,20 +85,21 @@ def index_items(texts: list[bytes], size: int) -> Index:
         keys = np.concatenate([k for k, _ in members])
         order = np.argsort(keys)
         partitions.append(Partition(stretch, keys[order], np.repeat([i for _, i in members], FUNCTIONS)[order]))
-    every = np.unique(np.concatenate(minimal))
+    every = np.unique(np.concatenate(leading))
     sieve = np.zeros(SIEVE, bool)
     sieve[every & np.uint64(SIEVE - 1)] = True
-    return Index(partitions, every, sieve)
+    return Index(partitions, short, every, sieve)
 
 
 def candidates(grams: np.ndarray, index: Index) -> set[int]:
-    """Items that share a minimum hash with some window of a document.
+    """Items that share a minimum hash with some window of a document, and short ones that share a shingle.
 
     Windows are twice as long as the largest item of a partition and overlap by
     half, so every item lies within one.
     """
-    found: set[int] = set()
-    if not index.holds(grams):
+    leading = index.found(grams)
+    found = {item for gram in np.unique(leading).tolist() for item in index.short.get(gram, [])}
+    if not len(leading) or not index.partitions:
         return found
     step = index.partitions[0].stretch
     starts = np.arange(0, len(grams), step)
@@ -159,8 +169,8 @@ def contaminated(
     A document contains an item if it holds at least ``least`` of the item's
     distinct ``words``-word shingles, the case of letters of any script aside.  Candidates come from
     MinHash signatures of overlapping windows, one length for each size
-    partition of the items; each is verified on the exact shingles of the whole
-    document.  Items or texts that are NULL or shorter than one shingle match
+    partition of the items, and from the shingles themselves for items of one or
+    two; each is verified on the exact shingles of the whole document.  Items or texts that are NULL or shorter than one shingle match
     nothing.  Items are searched for in passes of bounded size.
     """
     spark = documents.sparkSession

@@ -175,6 +175,20 @@ def test_contamination_ignores_case_of_accented_letters(spark):
         assert sorted(r.doc_id for r in got) == [1, 2, 3]
 
 
+def test_items_of_one_or_two_shingles_are_always_candidates():
+    import numpy as np
+
+    rng = random.Random(12)
+    texts = [" ".join(f"i{i}w{j}" for j in range(5 + i % 2)).encode() for i in range(2000)]
+    index = contamination.index_items(texts, 5)
+    for item, text in enumerate(texts):
+        words = [b"%d" % rng.randrange(10**9) for _ in range(60)]
+        at = rng.choice([0, 30, 60])
+        codes = contamination.word_codes(b" ".join([*words[:at], text, *words[at:]]))
+        assert contamination.candidates(contamination.Hashes(codes).windows(5), index) == {item}
+    assert contamination.candidates(np.arange(1, 9, dtype=np.uint64), index) == set()
+
+
 def test_pieces_restore_every_text(spark):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_pieces(model_file)
