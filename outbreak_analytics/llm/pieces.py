@@ -22,6 +22,8 @@ from outbreak_analytics.sources.tables import table_path
 SPACE = "▁"
 #: Chunks that a worker remembers.
 REMEMBERED = 4_000_000
+#: Chunks whose merges are chosen side by side.
+TOGETHER = 1 << 16
 #: Bytes of text that are segmented side by side with a first one of any length.
 SIDE_BY_SIDE = 1 << 20
 #: Characters above which a chunk is merged on its own.
@@ -86,9 +88,22 @@ class Pieces:
         return out, np.repeat(own, times)
 
 
-def drops_out(key: np.ndarray, place: np.ndarray, piece: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the candidate for ``piece`` at ``place`` of a chunk is skipped."""
-    return mix(key + (place << 20 | piece).astype(np.uint64) * np.uint64(BASE)) < np.uint64(dropout * (2**64 - 2**11))
+def drops_out(key: np.ndarray, candidate: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether a candidate, its place in the chunk * 2**20 + the piece it forms, is skipped."""
+    return mix(key + candidate.astype(np.uint64) * np.uint64(BASE)) < np.uint64(dropout * (2**64 - 2**11))
+
+
+def word_keys(texts: np.ndarray, chunks: np.ndarray, seed: int) -> np.ndarray:
+    """A key for each chunk from its text's key and its place there; ``chunks`` counts those of each text."""
+    place = ranges(np.zeros(len(chunks), np.int64), chunks).astype(np.uint64)
+    salted = mix(texts + mix(np.array([seed + 1]).astype(np.uint64) * np.uint64(BASE)))
+    return mix(mix(np.repeat(salted, chunks) + place * np.uint64(BASE)))
+
+
+def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as its ``size``, in a row."""
+    ends = np.cumsum(size)
+    return np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def load_pieces(model_file: str) -> Pieces:
@@ -127,13 +142,16 @@ def load_pieces(model_file: str) -> Pieces:
     return Pieces(ids, pairs, formed, ranks, characters, byte_ids, decoded, alone)
 
 
-def merge_words(chunks: list[str], keys: np.ndarray, pieces: Pieces, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+def merge_words(
+    chunks: list[str], keys: np.ndarray, pieces: Pieces, dropout: float, met: list | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Final symbols of all chunks, merged side by side, and the chunk of each.
 
     An agenda holds the possible merges of neighbours, best score first, then
     leftmost.  Each candidate taken from it is skipped if a hash of the chunk's
     key and the candidate's place falls below ``dropout``.  In each turn every
-    chunk takes one candidate from its agenda.
+    chunk takes one candidate from its agenda.  The chunks and candidates of each
+    turn are added to ``met``.
     """
     symbols, own = pieces.symbols(chunks)
     place = np.arange(len(symbols)) - np.searchsorted(own, own)
@@ -155,7 +173,10 @@ def merge_words(chunks: list[str], keys: np.ndarray, pieces: Pieces, dropout: fl
         else:
             left = best % POSITIONS
         piece = pieces.merge(symbols[left], symbols[left + 1])
-        skip = drops_out(keys[own[left]], place[left], piece, dropout)
+        candidate = place[left] << 20 | piece
+        if met is not None:
+            met.append((own[left], candidate))
+        skip = drops_out(keys[own[left]], candidate, dropout)
         ranks[left[skip]] = NEVER
         left, piece = left[~skip], piece[~skip]
         symbols[left] = piece
@@ -196,7 +217,7 @@ def merge_long(chunk: str, key: np.ndarray, pieces: Pieces, dropout: float) -> l
         if symbols[left] != a or right >= size or symbols[right] != b:
             continue  # one of the two has merged otherwise since
         piece = int(pieces.merge(np.array([a]), np.array([b]))[0])
-        if drops_out(key, np.array([left]), np.array([piece]), dropout)[0]:
+        if drops_out(key, np.array([left << 20 | piece]), dropout)[0]:
             continue
         symbols[left], symbols[right] = piece, GONE
         after[left] = after[right]
@@ -207,24 +228,25 @@ def merge_long(chunk: str, key: np.ndarray, pieces: Pieces, dropout: float) -> l
 
 
 class Segmenter:
-    """Encodes texts and remembers the ids of the chunks it has met.
+    """Encodes texts, deciding at every place of a word anew which merges are skipped.
 
     A chunk is a run of spaces with the characters up to the next one: no piece
-    reaches across.  Chunks are known by a 64-bit hash of their bytes and variant.
+    reaches across.  Remembered are, by a 64-bit hash of a chunk's bytes, its ids
+    without dropout and the candidates on the way there.  Where none of these is
+    skipped, the ids hold; everywhere else the chunk is merged again.
     """
 
-    def __init__(self, pieces: Pieces, dropout: float, seed: int, variants: int):
-        self.pieces, self.dropout, self.variants = pieces, dropout, variants
-        self.salts = mix(np.arange(1, variants + 1, dtype=np.uint64) + np.uint64(seed * variants))
+    def __init__(self, pieces: Pieces, dropout: float, seed: int):
+        self.pieces, self.dropout, self.seed = pieces, dropout, seed
         self.forget()
 
     def forget(self) -> None:
         self.keys = np.empty(0, np.uint64)
-        self.first = self.size = np.empty(0, np.int64)
-        self.ids = np.empty(0, np.int32)
+        self.first = self.size = self.first_met = self.n_met = np.empty(0, np.int64)
+        self.ids = self.met = np.empty(0, np.int32)
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and how many each text has."""
+    def encode(self, texts: list[bytes], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each text has; ``keys`` tell texts apart."""
         joined = b"".join([b" " + t if t else t for t in texts])  # the vocabulary expects a space before a first word
         if not joined:
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
@@ -236,42 +258,75 @@ class Segmenter:
         begins[edges[:-1][np.diff(edges) > 0]] = True
         start = np.flatnonzero(begins)
         stop = np.append(start[1:], len(data))
-        hashes = Hashes(BYTE_CODES[data])
-        chunks = np.diff(np.searchsorted(start, edges))
-        variant = hashes.spans(edges[:-1], edges[1:]) % np.uint64(self.variants)
-        keys, one, which = np.unique(
-            hashes.spans(start, stop) ^ np.repeat(self.salts[variant], chunks), return_index=True, return_inverse=True
+        words, one, which = np.unique(
+            Hashes(BYTE_CODES[data]).spans(start, stop), return_index=True, return_inverse=True
         )
-        self.learn(keys, joined, start[one], stop[one])
-        at = np.searchsorted(self.keys, keys)[which]
-        first, size = self.first[at], self.size[at]
-        ends = np.cumsum(size)
-        ids = self.ids[np.repeat(first - ends + size, size) + np.arange(ends[-1])]
-        return ids, np.diff(np.append(0, ends)[np.searchsorted(start, edges)])
-
-    def learn(self, keys: np.ndarray, joined: bytes, start: np.ndarray, stop: np.ndarray) -> None:
-        """Segment the chunks that are new."""
-        if len(self.keys) > REMEMBERED:
-            self.forget()
-        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
-        if not len(new):
-            return
-        chunks = [joined[a:b].decode("utf-8", "replace") for a, b in zip(start[new].tolist(), stop[new].tolist())]
+        self.learn(words, joined, start[one], stop[one])
+        at = np.searchsorted(self.keys, words)[which]
+        bounds = np.searchsorted(start, edges)
+        own = word_keys(keys, np.diff(bounds), self.seed)
+        cuts = [slice(i, i + TOGETHER) for i in range(0, len(start), TOGETHER)]
+        found = [self.choose(joined, start[c], stop[c], at[c], own[c]) for c in cuts]
+        ids, size = (np.concatenate(x) for x in zip(*found))
+        return ids, np.diff(np.append(0, np.cumsum(size))[bounds])
+
+    def choose(
+        self, joined: bytes, start: np.ndarray, stop: np.ndarray, at: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of chunks that are remembered ``at`` these places, and how many each has."""
+        size = self.size[at]
+        if not self.dropout:
+            return self.ids[ranges(self.first[at], size)], size
+        anew = size == 0
+        chunk = np.repeat(np.arange(len(at)), self.n_met[at])
+        met = self.met[ranges(self.first_met[at], self.n_met[at])]
+        anew[chunk[drops_out(keys[chunk], met, self.dropout)]] = True
+        again = np.flatnonzero(anew)
+        chunks = [joined[a:b].decode("utf-8", "replace") for a, b in zip(start[again].tolist(), stop[again].tolist())]
+        merged, size[again] = self.segment(chunks, keys[again], self.dropout)
+        new = np.repeat(anew, size)
+        ids = np.empty(len(new), np.int32)
+        ids[new] = merged
+        ids[~new] = self.ids[ranges(self.first[at[~anew]], size[~anew])]
+        return ids, size
+
+    def segment(
+        self, chunks: list[str], keys: np.ndarray, dropout: float, met: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Merge chunks of any length: all ids in a row, and how many each chunk has."""
         long = [i for i, c in enumerate(chunks) if len(c) > LONG]
         words = ["" if len(c) > LONG else c for c in chunks] if long else chunks
-        symbols, own = merge_words(words, keys[new], self.pieces, self.dropout)
+        symbols, own = merge_words(words, keys, self.pieces, dropout, met)
         if long:
-            more = [merge_long(chunks[i], keys[new[i : i + 1]], self.pieces, self.dropout) for i in long]
+            more = [merge_long(chunks[i], keys[i : i + 1], self.pieces, dropout) for i in long]
             symbols = np.concatenate((symbols, *more))
             own = np.concatenate((own, np.repeat(long, [len(m) for m in more])))
             order = np.argsort(own, kind="stable")
             symbols, own = symbols[order], own[order]
         symbols, own = self.pieces.with_bytes(symbols, own)
-        size = np.bincount(own, minlength=len(new))
+        return symbols.astype(np.int32), np.bincount(own, minlength=len(chunks))
+
+    def learn(self, keys: np.ndarray, joined: bytes, start: np.ndarray, stop: np.ndarray) -> None:
+        """Segment the chunks that are new without dropout; with dropout, long ones are left to each place."""
+        if len(self.keys) > REMEMBERED:
+            self.forget()
+        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        if not len(new):
+            return
+        chunks = [joined[a:b].decode("utf-8", "replace") for a, b in zip(start[new].tolist(), stop[new].tolist())]
+        if self.dropout:
+            chunks = ["" if len(c) > LONG else c for c in chunks]
+        turns = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        ids, size = self.segment(chunks, keys[new], 0.0, turns if self.dropout else None)
+        own, met = (np.concatenate(x) for x in zip(*turns))
+        n_met = np.bincount(own, minlength=len(new))
         order = np.argsort(every := np.concatenate((self.keys, keys[new])), kind="stable")
         self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(size) - size))[order]
         self.size = np.concatenate((self.size, size))[order]
-        self.ids = np.concatenate((self.ids, symbols.astype(np.int32)))
+        self.first_met = np.concatenate((self.first_met, len(self.met) + np.cumsum(n_met) - n_met))[order]
+        self.n_met = np.concatenate((self.n_met, n_met))[order]
+        self.ids = np.concatenate((self.ids, ids))
+        self.met = np.concatenate((self.met, met[np.argsort(own, kind="stable")].astype(np.int32)))
         self.keys = every[order]
 
 
@@ -285,15 +340,24 @@ def parts(batches: Iterator[pa.RecordBatch], position: int) -> Iterator[pa.Recor
                 yield batch.slice(begin, end - begin)
 
 
-def _encoded(position: int, pieces: Pieces, dropout: float, seed: int, variants: int):
+def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Adds, as the last column, a key that tells documents apart by id and text."""
+    return documents.select("*", F.xxhash64(id_column, text_column).alias("document key"))
+
+
+def _encoded(position: int, pieces: Pieces, dropout: float, seed: int):
+    """Puts the ids in place of the last column, the documents' keys."""
+
     def run(batches):
-        segmenter = Segmenter(pieces, dropout, seed, variants)
+        segmenter = Segmenter(pieces, dropout, seed)
         for part in parts(batches, position):
             texts = part.column(position).cast(pa.binary())
-            ids, sizes = segmenter.encode([t or b"" for t in texts.to_pylist()])
+            keys = part.column(part.num_columns - 1).to_numpy(zero_copy_only=False).astype(np.uint64)
+            ids, sizes = segmenter.encode([t or b"" for t in texts.to_pylist()], keys)
             offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.is_null())
-            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "token_ids"])
+            names = [*part.schema.names[:-1], "token_ids"]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=names)
 
     return run
 
@@ -308,20 +372,21 @@ def encode(
     text_column: str = "text",
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 4,
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """Adds ``token_ids``, a segmentation of each text that :func:`decode` restores exactly.
 
     With ``dropout`` 0 these are the vocabulary's usual pieces.  Above it, merges
-    are skipped by a keyed hash, so a run can be repeated exactly, while another
-    ``seed`` gives other segmentations; within a run, texts are spread over
-    ``variants`` of them.  A NULL text gets NULL and an empty one no ids.  A
-    column named ``token_ids`` is replaced.
+    are skipped by a hash of the seed, the document (its id and text) and the
+    word's place in it: every occurrence of a word is segmented on its own, a run
+    can be repeated exactly, and another ``seed`` gives other segmentations.  A
+    NULL text gets NULL and an empty one no ids.  A column named ``token_ids`` is
+    replaced.
     """
     columns = with_columns_replaced(documents, ["token_ids"])
     source = documents.select(*[F.col(f"`{c}`") for c in columns])
-    run = _encoded(columns.index(text_column), pieces, dropout, seed, variants)
-    return source.mapInArrow(run, f"{_fields(source)}, token_ids array<int>")
+    run = _encoded(columns.index(text_column), pieces, dropout, seed)
+    return _keyed(source, id_column, text_column).mapInArrow(run, f"{_fields(source)}, token_ids array<int>")
 
 
 def _decoded(position: int, decoded: list[bytes]):
@@ -353,17 +418,23 @@ def decode(encoded: DataFrame, pieces: Pieces, ids_column: str = "token_ids") ->
     return source.mapInArrow(_decoded(columns.index(ids_column), pieces.decoded), f"{_fields(source)}, decoded string")
 
 
-def round_trip(documents: DataFrame, pieces: Pieces, text_column: str = "text", **options) -> DataFrame:
+def round_trip(
+    documents: DataFrame,
+    pieces: Pieces,
+    text_column: str = "text",
+    dropout: float = 0.1,
+    seed: int = 0,
+    id_column: str = "doc_id",
+) -> DataFrame:
     """:func:`encode` and :func:`decode` in one pass, without sending the ids from one Python worker to another.
 
     Adds ``token_ids`` and ``restored``, whether they decode to exactly the text,
-    in place of ``text_column``; ``options`` are those of :func:`encode`.
+    in place of ``text_column``; the options are those of :func:`encode`.
     """
     columns = with_columns_replaced(documents, ["token_ids", "restored"])
     source = documents.select(*[F.col(f"`{c}`") for c in columns])
-    options = {"dropout": 0.1, "seed": 0, "variants": 4} | options
     at = columns.index(text_column)
-    encoding, decoding = _encoded(at, pieces, **options), _decoded(len(columns), pieces.decoded)
+    encoding, decoding = _encoded(at, pieces, dropout, seed), _decoded(len(columns), pieces.decoded)
 
     def run(batches):
         for batch in decoding(encoding(batches)):
@@ -371,7 +442,8 @@ def round_trip(documents: DataFrame, pieces: Pieces, text_column: str = "text",
             same = pc.or_(pc.fill_null(pc.equal(text, decoded), False), pc.and_(text.is_null(), decoded.is_null()))
             yield batch.drop_columns([text_column, "decoded"]).append_column("restored", same)
 
-    return source.mapInArrow(run, f"{_fields(source.drop(text_column))}, token_ids array<int>, restored boolean")
+    schema = f"{_fields(source.drop(text_column))}, token_ids array<int>, restored boolean"
+    return _keyed(source, id_column, text_column).mapInArrow(run, schema)
 
 
 def default_model() -> str:

@@ -65,7 +65,7 @@ class Counter(Segmenter):
     """Remembers for each chunk how many pieces it has, in place of the pieces."""
 
     def __init__(self, pieces: Pieces, scores: dict[str, float]):
-        super().__init__(pieces, dropout=0.0, seed=0, variants=1)
+        super().__init__(pieces, dropout=0.0, seed=0)
         self.found, self.unknown = matcher(scores), min(scores.values()) - UNKNOWN_PENALTY
 
     def learn(self, keys: np.ndarray, joined: bytes, start: np.ndarray, stop: np.ndarray) -> None:
@@ -81,7 +81,7 @@ class Counter(Segmenter):
         self.keys = every[order]
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        counts, chunks = self.encode(texts)
+        counts, chunks = self.encode(texts, np.zeros(len(texts), np.uint64))
         return np.diff(np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))[np.concatenate(([0], np.cumsum(chunks)))])
 
 

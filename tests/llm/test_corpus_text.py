@@ -209,6 +209,31 @@ def test_pieces_restore_every_text(spark):
     assert {r.doc_id: r.token_ids for r in rows} == encoded[1][0] and all(r.restored for r in rows)
 
 
+def test_every_occurrence_of_a_word_drops_merges_on_its_own(spark):
+    vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    made = [(i, "government " * 1000, None, None) for i in range(3)]
+    rows = pieces.encode(spread(spark, made), vocabulary, dropout=0.3).collect()
+    assert len({tuple(r.token_ids) for r in rows}) == 3
+    for row in rows:
+        text = "\t".join(vocabulary.decoded[i].decode() for i in row.token_ids)
+        assert len(set(text.split("\t "))) > 50
+
+
+def test_each_place_gets_the_merges_of_its_own_key():
+    import numpy as np
+
+    vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["the government of the people " * 40, "", "é日本 a " + "long" * 30 + " the", "a " * 20000]
+    keys = np.arange(4, dtype=np.uint64)
+    ids, sizes = pieces.Segmenter(vocabulary, 0.2, 3).encode([t.encode() for t in texts], keys)
+    words = [[" " + w for w in t.split()] + [" "] * t.endswith(" ") for t in texts]
+    own = pieces.word_keys(keys, np.array([len(w) for w in words]), 3)
+    merged = [pieces.merge_long(w, own[i : i + 1], vocabulary, 0.2) for i, w in enumerate(sum(words, [])[:250])]
+    want = vocabulary.with_bytes(np.array(sum(merged, [])), np.zeros(sum(map(len, merged)), int))[0]
+    assert ids[: len(want)].tolist() == want.tolist()
+    assert abs((ids[-sizes[3] :] == vocabulary.ids["▁a"]).sum() / 20000 - 0.8) < 0.015
+
+
 def test_batches_are_cut_by_length():
     import pyarrow as pa
 
