@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_analytics.llm.contamination import contaminated
@@ -14,6 +14,11 @@ from outbreak_analytics.llm.suffix_dedup import remove_repeated_bytes
 from outbreak_analytics.sources.tables import table_path
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, also rows without an id and different texts of one id; in the order of ids."""
+    return F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("text")).alias("row_key")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the labelled ones teach."""
     return identify_languages(docs, fit_centroids(docs)).where("not rejected").select(*docs.columns)
@@ -21,10 +26,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id."""
-    own = F.coalesce("doc_id", -1 - F.xxhash64("text").bitwiseAND((1 << 62) - 1)).alias("own_id")
-    groups = near_duplicates(docs.select(own, "text"), "own_id")
-    first = groups.where("own_id = component_id").select("own_id").distinct()
-    return docs.select("*", own).join(first, "own_id").dropDuplicates(["own_id"]).select(*docs.columns)
+    groups = near_duplicates(docs.select(row_key(), "text"), "row_key")
+    first = groups.where("row_key = component_id").select("row_key").distinct()
+    return docs.select("*", row_key()).join(first, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +39,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select("*", row_key())
+    found = contaminated(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), "row_key")
+    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from outbreak_analytics.llm import contamination, language, pieces, quality, simhash, substring_dedup, suffix_dedup
 
 SCHEMA = "doc_id long, text string, kept string, label string"
@@ -175,6 +176,20 @@ def test_contamination_ignores_case_of_accented_letters(spark):
         assert sorted(r.doc_id for r in got) == [1, 2, 3]
 
 
+def test_rows_without_an_id_or_with_equal_ids_are_told_apart(spark, tmp_path):
+    rng = random.Random(13)
+    item, *texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60)) for _ in range(6)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    leak = f"{texts[4]} {item}"
+    made = [(1, texts[0]), (1, texts[1]), (1, leak), (None, texts[2]), (None, texts[3]), (None, leak), (2, texts[0])]
+    docs = spread(spark, [(*row, None, None) for row in made])
+    clean = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in clean) == sorted((str(i), t) for i, t in made if t != leak)
+    single = corpus_pipeline.one_of_near_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in single) == sorted({t for _, t in made})
+    assert {r.doc_id for r in single if r.text == texts[0]} == {1}
+
+
 def test_items_of_one_or_two_shingles_are_always_candidates():
     import numpy as np
 
