@@ -10,13 +10,17 @@ reports.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outbreak_analytics.functions.text import normalized_name
+from outbreak_analytics.operators.snapshot import latest_date
 from outbreak_analytics.plans.cleaning import load_reports
 from outbreak_analytics.schema import UNKNOWN
+from outbreak_analytics.sinks.paths import materialize
 from outbreak_analytics.sources.tables import read_place_lookup
 
 #: Country names of early reports and the names used since.
@@ -96,16 +100,20 @@ def tied_to_places(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def place_days(tied: DataFrame) -> DataFrame:
+def place_totals(tied: DataFrame) -> DataFrame:
+    """One row per known place and day with a report: the largest confirmed and deaths of that day."""
+    dated = tied.where("uid is not null and report_date is not null and confirmed is not null")
+    return dated.groupBy(*PLACE, "report_date").agg(F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths"))
+
+
+def filled_days(totals: DataFrame) -> DataFrame:
     """One row per known place and calendar day, from its first to its last report.
 
     A day without a report carries on the totals of the day before.
     """
-    dated = tied.where("uid is not null and report_date is not null and confirmed is not null")
-    daily = dated.groupBy(*PLACE, "report_date").agg(F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths"))
     by_day = Window.partitionBy("uid").orderBy("report_date")
     last_day = F.coalesce(F.date_sub(F.lead("report_date").over(by_day), 1), F.col("report_date"))
-    runs = daily.select(
+    runs = totals.select(
         *PLACE, "confirmed", F.col("report_date").alias("first_day"), last_day.alias("last_day"),
         F.last("deaths", ignorenulls=True).over(by_day).alias("deaths"),
     )
@@ -120,6 +128,32 @@ def place_days(tied: DataFrame) -> DataFrame:
     )
 
 
+def recent_rises(totals: DataFrame, periods: Sequence[int] = (14,)) -> DataFrame:
+    """New cases of every known place over the latest days, without filling in the days between.
+
+    ``periods`` are lengths in days of successive periods, the first ending on
+    the latest day of all places: ``rise_1`` belongs to it, ``rise_2`` to the one
+    before.  A place counts from its first report on.  ``current`` tells whether
+    it still reported on the latest day.
+    """
+    latest = latest_date(totals)
+    cuts = [0, *accumulate(periods)]
+    as_of = [
+        F.max(F.when(F.col("report_date") <= F.date_sub(latest, back), F.struct("report_date", "confirmed"))).alias(f"t{i}")
+        for i, back in enumerate(cuts)
+    ]
+    first = F.min_by("confirmed", "report_date").alias("first")
+    places = totals.groupBy(*PLACE).agg(*as_of, first)
+
+    def rise(i: int) -> Column:
+        return F.coalesce(F.col(f"t{i - 1}.confirmed") - F.coalesce(f"t{i}.confirmed", "first"), F.lit(0))
+
+    return places.select(
+        *PLACE, latest.alias("latest"), (F.col("t0.report_date") == latest).alias("current"),
+        F.col("t0.confirmed").alias("confirmed"), *[rise(i).alias(f"rise_{i}") for i in range(1, len(cuts))],
+    )
+
+
 def country_new_cases(tied: DataFrame) -> DataFrame:
     """Daily new cases per country, summed from the changes of its places since their own last report."""
     dated = tied.where(f"report_date is not null and confirmed is not null and country != '{UNKNOWN}'")
@@ -170,21 +204,21 @@ def province_waves(days: DataFrame, threshold: float = 50.0, gap_days: int = 14)
     ).drop("wave")
 
 
-def cases_nearby(days: DataFrame, lookup: DataFrame, reach_km: float = 200.0, recent_days: int = 14) -> DataFrame:
+def current_points(totals: DataFrame, lookup: DataFrame, recent_days: int = 14) -> DataFrame:
+    """Located places below the level of a country that still report, with their total and recent cases."""
+    rises = recent_rises(totals, [recent_days]).where(f"current and province != '{UNKNOWN}'")
+    located = lookup.where("latitude is not null and longitude is not null").select("uid", "latitude", "longitude")
+    return rises.withColumnRenamed("rise_1", "own_cases").join(located, "uid")
+
+
+def cases_nearby(totals: DataFrame, lookup: DataFrame, reach_km: float = 200.0, recent_days: int = 14) -> DataFrame:
     """Recent cases of every province-level or smaller place and of all such places within ``reach_km``.
 
     Places at one point are summed first.  Points are put into cubes of side
     ``reach_km`` in space, so that only those of adjoining cubes are compared,
     at the poles and across the date line too.
     """
-    latest = days.agg(F.max("report_date").alias("latest"))
-    recent = days.join(F.broadcast(latest), F.col("report_date") > F.date_sub("latest", recent_days))
-    own = recent.where(f"province != '{UNKNOWN}'").groupBy(*PLACE).agg(
-        F.coalesce(F.sum("new_cases"), F.lit(0)).alias("own_cases"),
-        F.bool_or(F.col("report_date") == F.col("latest")).alias("current"),
-    )
-    located = lookup.where("latitude is not null and longitude is not null").select("uid", "latitude", "longitude")
-    places = own.where("current").join(located, "uid")
+    places = current_points(totals, lookup, recent_days)
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     points = places.groupBy("latitude", "longitude").agg(
         F.count(F.lit(1)).alias("places"), F.sum("own_cases").alias("cases"), F.sum("population").alias("residents")
@@ -257,7 +291,12 @@ def harmonised_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def place_day_panel(spark: SparkSession, root: str) -> DataFrame:
     """One row per known place and day without gaps, the base table for models."""
-    return place_days(harmonised_reports(spark, root))
+    return filled_days(place_totals(harmonised_reports(spark, root)))
+
+
+def stored_place_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The totals per known place and reported day, stored first, for analyses that read them more than once."""
+    return materialize(place_totals(harmonised_reports(spark, root)), "place_totals")
 
 
 def country_new_cases_from_places(spark: SparkSession, root: str) -> DataFrame:
@@ -272,12 +311,12 @@ def outbreak_waves_by_province(spark: SparkSession, root: str) -> DataFrame:
 
 def cases_within_reach(spark: SparkSession, root: str) -> DataFrame:
     """Recent cases within 200 km of every place."""
-    return cases_nearby(place_day_panel(spark, root), read_place_lookup(spark, root))
+    return cases_nearby(stored_place_totals(spark, root), read_place_lookup(spark, root))
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How far a 14-day case forecast was off on six past days, per country."""
-    return forecast_errors(place_day_panel(spark, root))
+    return forecast_errors(filled_days(stored_place_totals(spark, root)))
 
 
 # --- Reference SQL (DuckDB) over a relation ``reports`` -------------------------
@@ -322,7 +361,7 @@ JOIN found f ON r.ck = f.ck AND r.pk = f.pk AND r.ak = f.ak AND r.fips IS NOT DI
 LEFT JOIN known k ON k.uid = f.uid
 """
 
-_PANEL = f"""
+PANEL_SQL = f"""
 WITH h AS ({HARMONISED_SQL}), d AS (
   SELECT uid, country, province, admin, population, report_date, max(confirmed) AS confirmed, max(deaths) AS deaths
   FROM h WHERE uid IS NOT NULL AND report_date IS NOT NULL AND confirmed IS NOT NULL GROUP BY ALL
@@ -343,7 +382,7 @@ WITH h AS ({HARMONISED_SQL}), d AS (
   FROM changed WINDOW w AS (PARTITION BY uid ORDER BY report_date ROWS 6 PRECEDING)
 )
 """
-PLACE_DAYS_SQL = f"{_PANEL} SELECT * FROM p"
+PLACE_DAYS_SQL = f"{PANEL_SQL} SELECT * FROM p"
 
 COUNTRY_NEW_CASES_SQL = f"""
 WITH h AS ({HARMONISED_SQL}), t AS (
@@ -361,7 +400,7 @@ FROM n a
 """
 
 PROVINCE_WAVES_SQL = f"""
-{_PANEL}, q AS (SELECT * FROM p WHERE population > 0), people AS (
+{PANEL_SQL}, q AS (SELECT * FROM p WHERE population > 0), people AS (
   SELECT country, province, sum(population) AS population
   FROM (SELECT DISTINCT uid, country, province, population FROM q) GROUP BY ALL
 ), n AS (
@@ -387,7 +426,7 @@ FROM waves w
 """
 
 FORECAST_ERRORS_SQL = f"""
-{_PANEL}, o AS (
+{PANEL_SQL}, o AS (
   SELECT (SELECT max(report_date) FROM p) - CAST(14 * k AS INTEGER) AS origin FROM range(1, 7) r(k)
 ), s AS (
   SELECT o.origin, now.country, CAST(sum(later.confirmed - now.confirmed) AS BIGINT) AS actual,
@@ -404,7 +443,7 @@ FROM s
 """
 
 CASES_NEARBY_SQL = f"""
-{_PANEL}, latest AS (SELECT max(report_date) AS day FROM p), own AS (
+{PANEL_SQL}, latest AS (SELECT max(report_date) AS day FROM p), own AS (
   SELECT p.uid, p.country, p.province, p.admin, p.population, radians(l.latitude) AS a, radians(l.longitude) AS o,
          CAST(coalesce(sum(new_cases), 0) AS BIGINT) AS own_cases
   FROM p JOIN place_lookup l USING (uid), latest
