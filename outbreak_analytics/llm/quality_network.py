@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from outbreak_analytics.llm.storage import WRITE_SETTINGS, settings, with_columns_replaced
+from outbreak_analytics.llm.storage import WRITE_SETTINGS, settings, stored, with_columns_replaced
 from outbreak_analytics.sources.tables import table_path
 
 #: Bytes of a chunk and from one chunk's start to the next; they overlap by one filter, so every place is seen whole.
@@ -137,23 +137,34 @@ def _sampled_chunks(most: int):
 
 
 def fit_network(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "quality", sample_per_label: int = 1000, most_chunks: int = 24
+    documents: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "quality",
+    sample_per_label: int = 1000,
+    most_chunks: int = 24,
 ) -> Network | None:
     """Learn from about ``sample_per_label`` documents of each label (1 good, 0 not).
 
-    Of a very long text, ``most_chunks`` chunks spread over all of it are learned
-    from; so at most some 12 MB reach the driver, whatever the input.  None if
-    either label is missing.
+    ``labels`` has ids and labels.  The sample is drawn from it before any text is
+    read, so texts aren't moved.  Of a very long text, ``most_chunks`` chunks
+    spread over all of it are learned from; so at most some 12 MB reach the
+    driver, whatever the input.  None if either label is missing.
     """
-    rows = labelled.select(F.col(f"`{label_column}`").cast("int").alias("label"), F.col(f"`{text_column}`").alias("text"))
-    rows = rows.where("label in (0, 1)")
-    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    known = labels.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{label_column}`").cast("int").alias("label"))
+    known = known.where("id is not null and label in (0, 1)")
+    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
-    place = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("label") == 1, min(1.0, sample_per_label / sizes[1])).otherwise(min(1.0, sample_per_label / sizes[0]))
-    with settings(labelled.sparkSession, WRITE_SETTINGS):
-        sample = rows.where(place < share).mapInArrow(_sampled_chunks(most_chunks), "label int, chunks binary").toArrow()
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    share = F.when(F.col("label") == 1, sample_per_label / sizes[1]).otherwise(sample_per_label / sizes[0])
+    # Stored, so that its size is known: it goes to the documents and not the documents to it.
+    drawn = stored(known.where(place < share), "quality-labels")
+    texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
+    sample = texts.join(drawn, "id").select("label", "text")
+    with settings(documents.sparkSession, WRITE_SETTINGS):
+        sample = sample.mapInArrow(_sampled_chunks(most_chunks), "label int, chunks binary").toArrow()
     texts = [np.frombuffer(c.as_py(), np.uint8).reshape(-1, CHUNK) for c in sample["chunks"]]
     labels = np.array(sample["label"].to_pylist(), int)
     return trained(texts, labels) if len(set(labels.tolist())) == 2 else None
@@ -194,6 +205,6 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "quality")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    network = fit_network(documents.join(labels, "doc_id").where(~held_out))
+    network = fit_network(documents, labels.where(~held_out))
     scored = score_quality(documents.withColumn("held_out", held_out), network)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -162,7 +162,7 @@ def test_quality_of_held_out_texts(spark):
 
     made = [(i, text(i % 3 > 0), None, int(i % 3 > 0)) for i in range(600)]
     documents = spark.createDataFrame(made, "doc_id long, text string, score string, quality int").repartition(4)
-    network = quality_network.fit_network(documents.where("doc_id < 400"))
+    network = quality_network.fit_network(documents, documents.where("doc_id < 400"))
     result = quality_network.score_quality(documents.where("doc_id >= 400"), network)
     assert result.columns == ["doc_id", "text", "quality", "score"]
     rows = result.collect()
@@ -171,5 +171,5 @@ def test_quality_of_held_out_texts(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, late), (4, late[:72000])], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in quality_network.score_quality(odd, network).collect()}
     assert scores[1] == scores[2] and scores[3] < scores[4] and all(0 <= s <= 1 for s in scores.values())
-    assert quality_network.fit_network(documents.where("quality = 1")) is None
+    assert quality_network.fit_network(documents, documents.where("quality = 1")) is None
     assert quality_network.score_quality(odd, None).where(F.col("score") == 0.5).count() == 4
