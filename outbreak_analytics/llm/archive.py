@@ -5,14 +5,14 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outbreak_analytics.llm.storage import WRITE_SETTINGS, settings, stored
+from outbreak_analytics.llm.storage import WRITE_SETTINGS, settings, stored, with_columns_replaced
 from outbreak_analytics.sinks.paths import fresh_folder
 from outbreak_analytics.sources.tables import table_path
 
@@ -27,6 +27,9 @@ ARROW_ENTRY = pa.struct([("url_key", pa.string()), ("captured_at", pa.string()),
 RUN = pa.schema([("part", pa.int32()), ("first", ARROW_ENTRY), ("entries", pa.list_(ARROW_ENTRY))])
 #: Segments that a merging task gathers before it passes on what is in its final order.
 OPEN_SEGMENTS = 64
+#: Most entries of one sorted run, and about as many in one part of the merged index; both bound a task's memory.
+RUN_ENTRIES = 1 << 18
+PART_ENTRIES = 1 << 18
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -55,8 +58,8 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, captured:
     # Stored, so that its size is known: Spark sends a small table to the pages and not the pages to it.
     rows = rows.join(stored(copies.where("n > 1").select("digest", "first"), "archive-copies"), "digest", "left")
     revisit = long_enough & F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    # A payload that looks like the start of a record would end the one before it.
-    plain = ~F.contains("html", F.lit(VERSION))
+    # A payload that looks like the start of a record, or does so with the end mark after it, would end the one before.
+    plain = ~(F.contains("html", F.lit(VERSION)) | F.endswith("html", F.lit(VERSION.strip())))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
         F.when(plain, "").otherwise("X-Stored-As: base64\r\n"),
@@ -70,7 +73,8 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, captured:
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         _header("WARC-Date", time),
-        _header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
+        # A URL has no space, so one added to it (for the same reason as above) can be told from it.
+        _header("WARC-Target-URI", F.regexp_replace(F.regexp_replace("url", r"[\x00-\x20]", "%20"), f"{VERSION.strip()}$", "$0 ")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">")))),
         _header("Content-Type", F.lit("application/http; msgtype=response")),
@@ -89,8 +93,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Files are split between tasks at record boundaries, whatever their size.
     Length and digest come from the payload itself, for revisits from the record's headers.
     """
-    raw = spark.read.option("lineSep", END + VERSION).text(path)
-    value = F.when(F.startswith("value", F.lit(VERSION)), F.expr(f"substr(value, {len(VERSION) + 1})")).otherwise(F.col("value"))
+    # The separator has no part that it could start with again, so it's found wherever a read buffer ends.
+    raw = spark.read.option("lineSep", VERSION).text(path).where("value != ''")
+    value = F.expr(f"substr(value, 1, length(value) - {len(END)})")
     split = F.locate(END, value)
     parts = raw.select(F.substring(value, F.lit(1), split + 1).alias("head"), F.substring(value, split + 4, F.length(value)).alias("block"))
 
@@ -98,10 +103,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         found = F.regexp_extract(text, rf"(?:^|\n){name}: ([^\r]*)\r", 1)
         return F.when(found != "", found)
 
-    length = field("Content-Length").cast("int")
-    # The last record of a file still has its end mark, which the stated length cuts off.
-    block = F.when(F.octet_length("block") > length, F.expr(f"substr(block, 1, length(block) - {len(END)})")).otherwise(F.col("block"))
-    parts = parts.select("head", block.alias("block"))
     split = F.locate(END, F.col("block"))
     parts = parts.select("head", F.substring("block", F.lit(1), split + 1).alias("http"), F.substring("block", split + 4, F.length("block")).alias("body"))
     stored_as = F.when(field("X-Stored-As", "http") == "base64", F.unbase64("body")).otherwise(F.encode("body", "UTF-8"))
@@ -109,7 +110,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     revisit = field("WARC-Type") == "revisit"
     return records.select(
         F.regexp_extract("head", r"WARC-Record-ID: <urn:page:(-?\d+)>", 1).try_cast("long").alias("page_id"),
-        field("WARC-Target-URI").alias("url"),
+        F.rtrim(field("WARC-Target-URI")).alias("url"),
         field("WARC-Date").alias("captured_at"),
         field("WARC-Type").alias("record_type"),
         F.regexp_extract("head", r"WARC-Refers-To: <urn:page:(-?\d+)>", 1).try_cast("long").alias("refers_to"),
@@ -159,15 +160,16 @@ class LoserTree:
 
 
 def _sorted_runs(bounds: list[tuple]):
-    """Sorts what one task holds and cuts the run at the bounds and into segments."""
+    """Sorts what one task holds in runs of bounded length, and cuts each at the bounds and into segments."""
 
     def run(batches):
-        entries = sorted(tuple(e.values()) for batch in batches for e in batch.column(0).to_pylist())
-        cuts = [0, *(bisect_left(entries, b) for b in bounds), len(entries)]
-        for part, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-            for i in range(start, stop, SEGMENT):
-                rows = [dict(zip(ARROW_ENTRY.names, e)) for e in entries[i : min(stop, i + SEGMENT)]]
-                yield pa.RecordBatch.from_pylist([{"part": part, "first": rows[0], "entries": rows}], schema=RUN)
+        rows = (tuple(e.values()) for batch in batches for e in batch.column(0).to_pylist())
+        while entries := sorted(islice(rows, RUN_ENTRIES)):
+            cuts = [0, *(bisect_left(entries, b) for b in bounds), len(entries)]
+            for part, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+                for i in range(start, stop, SEGMENT):
+                    found = [dict(zip(ARROW_ENTRY.names, e)) for e in entries[i : min(stop, i + SEGMENT)]]
+                    yield pa.RecordBatch.from_pylist([{"part": part, "first": found[0], "entries": found}], schema=RUN)
 
     return run
 
@@ -202,36 +204,39 @@ def _merged(batches):
             segments.append([tuple(e.values()) for e in row["entries"]])
 
 
-def capture_histories(records: DataFrame, parts: int) -> DataFrame:
+def capture_histories(records: DataFrame, part_entries: int = PART_ENTRIES) -> DataFrame:
     """Adds ``part`` and ``position``: the global order of the records by URL key, time and page.
 
-    Each task sorts the index entries of its own records into a run; runs are cut
+    Each task sorts the index entries of its own records into runs; runs are cut
     at common bounds, and one task for each part merges its slices of all runs.
+    There are as many parts as ``part_entries`` entries each need.  Existing
+    columns of the added names are replaced.
     """
-    numbered = records.withColumn("row", F.monotonically_increasing_id())
-    numbered = stored(numbered, "archive-records")
+    columns = with_columns_replaced(records, ["part", "position"])
+    own = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("record")
+    numbered = stored(records.select(own, F.monotonically_increasing_id().alias("row")), "archive-records")
     entry = F.struct(
-        url_key(F.col("url")).alias("url_key"),
-        F.coalesce("captured_at", F.lit("")).alias("captured_at"),
-        F.coalesce("page_id", F.lit(-1)).alias("page_id"),
+        url_key(F.col("record.url")).alias("url_key"),
+        F.coalesce("record.captured_at", F.lit("")).alias("captured_at"),
+        F.coalesce("record.page_id", F.lit(-1)).alias("page_id"),
         "row",
     )
     entries = numbered.select(entry.alias("entry"))
+    parts = max(1, -(-numbered.count() // part_entries))
     # Bounds come from a sample of fixed size for each part, as in any range partitioning.
-    sample = entries.orderBy(F.xxhash64("entry.row")).limit(40 * parts).collect()
+    sample = entries.orderBy(F.xxhash64("entry.row")).limit(40 * parts).collect() if parts > 1 else []
     drawn = sorted(tuple(r.entry) for r in sample)
     bounds = [drawn[len(drawn) * i // parts] for i in range(1, parts)] if drawn else []
     runs = entries.mapInArrow(_sorted_runs(bounds), f"part int, first {ENTRY}, entries array<{ENTRY}>")
     ordered = runs.repartition(parts, "part").sortWithinPartitions("part", "first")
     order = ordered.mapInArrow(_merged, "part int, position long, row long")
-    return numbered.join(order, "row").drop("row")
+    return numbered.join(order, "row").select("record.*", "part", "position")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages, read the archives back and return each record with its place in the merged index."""
     path = fresh_folder(spark, "archives")
     write_archives(spark.read.parquet(table_path(root, "pages")), path)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return capture_histories(read_archives(spark, path).drop("payload"), parts).select(
+    return capture_histories(read_archives(spark, path).drop("payload")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "captured_at", "part", "position"
     )

@@ -17,7 +17,7 @@ size, so the work is done on a *cover sample*:
 
 Each task first folds the repeats that it holds itself, so a passage found in a
 third of all documents reaches a bucket at most once per task and flush.
-Hashes have 64 bits per level; a block is compared by 128 bits.
+Blocks are compared by 128 bits of hashes and single windows by 96.
 """
 
 from __future__ import annotations
@@ -36,7 +36,10 @@ FLUSH_ROWS = 1 << 21
 #: Order of documents without an id: after all others.
 NO_ID = (1 << 63) - 1
 BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
+#: A second, independent hash has its own base.
+OTHER_BASE = 0xD1342543DE82EF95
+#: Bits of a packed span that hold its number of windows.
+COUNT_BITS = 24
 #: Powers so far, by base; each worker extends its own.
 POWERS: dict[int, np.ndarray] = {}
 ROW_SCHEMA = "bucket long, context long, doc long, at long, n int, known boolean"
@@ -64,11 +67,11 @@ def powers(base: int, n: int) -> np.ndarray:
 class Hashes:
     """Hashes of any spans of one token sequence, from running polynomial sums."""
 
-    def __init__(self, codes: np.ndarray):
+    def __init__(self, codes: np.ndarray, base: int = BASE):
         self.size = len(codes)
         self.sums = np.zeros(self.size + 1, np.uint64)
-        np.cumsum(codes * powers(BASE, self.size), out=self.sums[1:])
-        self.shift = powers(INVERSE, self.size + 1)
+        np.cumsum(codes * powers(base, self.size), out=self.sums[1:])
+        self.shift = powers(pow(base, -1, 1 << 64), self.size + 1)
 
     def spans(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         tokens = (self.sums[stop] - self.sums[start]) * self.shift[start]
@@ -106,7 +109,7 @@ def fold(rows: list[tuple[np.ndarray, ...]], within_document: bool) -> pa.Record
     order = np.lexsort((at, doc, key))
     key, bucket, context, doc, at, n = (x[order] for x in (key, bucket, context, doc, at, n))
     new = np.ones(len(key), bool)
-    new[1:] = key[1:] != key[:-1]
+    new[1:] = (bucket[1:] != bucket[:-1]) | (context[1:] != context[:-1])
     first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
     known = doc != doc[first]
     if within_document:
@@ -156,7 +159,7 @@ def unpack_spans(spans: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
     lengths = np.where(spans.is_null().to_numpy(zero_copy_only=False), 0, np.diff(offsets))
     for offset, size in zip(offsets, lengths):
         packed = np.unique(values[offset : offset + size].astype(np.int64))
-        yield packed >> 8, packed & 255
+        yield packed >> COUNT_BITS, packed & ((1 << COUNT_BITS) - 1)
 
 
 def _window_rows(codes: Callable[[bytes], np.ndarray], length: int, within_document: bool):
@@ -167,9 +170,11 @@ def _window_rows(codes: Callable[[bytes], np.ndarray], length: int, within_docum
             for d, t, data, (first, n) in zip(doc.to_pylist(), tie.to_pylist(), texts, unpack_spans(spans)):
                 inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 start = np.repeat(first, n) + inside
-                window = Hashes(codes(data.as_py())).spans(start, start + length)
-                one = np.ones(len(start), np.int64)
-                yield window, np.zeros(len(start), np.uint64), *_places(d, t, start), one
+                tokens = codes(data.as_py())
+                window = Hashes(tokens).spans(start, start + length)
+                # Half of a second hash is enough to verify the first, and is less to move.
+                check = Hashes(mix(tokens ^ np.uint64(OTHER_BASE)), OTHER_BASE).spans(start, start + length) >> np.uint64(32)
+                yield window, check, *_places(d, t, start), np.ones(len(start), np.int64)
 
     return lambda batches: folded(parts(batches), within_document)
 
@@ -190,10 +195,10 @@ def _judged(rows: DataFrame, within_document: bool) -> DataFrame:
 
 
 def _by_document(marks: DataFrame) -> DataFrame:
-    """One row per document with its spans, each packed as first window * 256 + number of windows."""
+    """One row per document with its spans, each packed as first window and number of windows."""
     start = F.col("at").bitwiseAND(0xFFFFFFFF)
     return marks.groupBy("doc", F.shiftright("at", 32).cast("int").alias("tie")).agg(
-        F.collect_list(F.shiftleft(start, 8) + F.col("n")).alias("spans")
+        F.collect_list(F.shiftleft(start, COUNT_BITS) + F.col("n")).alias("spans")
     )
 
 

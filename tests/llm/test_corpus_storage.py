@@ -47,9 +47,10 @@ def test_shards_even_out_bytes(spark):
 
 def test_archives_give_back_every_page(spark, tmp_path):
     quoted = "a page that quotes an archive\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
-    html = ["<p>é</p>", "", None, quoted, "WARC/1.1\r\n", "ends with lines\r\n\r\n", "\r\n\r\n", "x" * 300_000]
+    html = ["<p>é</p>", "ends as WARC/1.1", None, quoted, "WARC/1.1\r\n", "ends with lines\r\n\r\n", "\r\n\r\n", "x" * 300_000]
     made = [(i, f"http://B.example.com:80/{i % 3}?q={i}#top" if i % 7 else None, html[i % 8]) for i in range(60)]
     made += [(None, "http://a.example.com/", "no id"), (5, "http://a.example.com/ b", "again"), (5, "http://a.example.com/ b", "again")]
+    made += [(70, "http://a.example.com/WARC/1.1", ""), (71, "http://a.example.com/WARC/1.1?", "")]
     pages = spark.createDataFrame(made, "page_id long, url string, html string").repartition(3)
     archive.write_archives(pages, str(tmp_path / "archives"), revisit_from=1)
     got = archive.read_archives(spark, str(tmp_path / "archives")).collect()
@@ -67,19 +68,39 @@ def test_archives_give_back_every_page(spark, tmp_path):
         kind = "response" if refers is None else "revisit"
         want.append((str(page), len((text or "").encode()), digest(text), kind, refers))
     assert sorted((str(r.page_id), r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got) == sorted(want, key=lambda w: w[:4])
+    assert {r.url for r in got if r.page_id in (70, 71)} == {"http://a.example.com/WARC/1.1", "http://a.example.com/WARC/1.1?"}
     payloads = {r.payload_digest: bytes(r.payload).decode() for r in got if r.record_type == "response"}
     assert all(payloads[digest(t)] == (t or "") for _, _, t in made)
 
 
-def test_captures_come_in_global_order(spark):
+def test_no_record_is_lost_where_a_read_buffer_ends(spark, tmp_path):
+    # One file for each group; its first page moves the short records after it by one byte against the last group's.
+    made = spark.range(420).selectExpr("id as g", "explode(sequence(0, 3)) as i").selectExpr(
+        "g * 4 + i as page_id", "'http://a.example.com/' as url", "if(i = 0, repeat('x', cast(64300 + g as int)), '') as html", "g"
+    )
+    archive.write_archives(made.repartition(420, "g"), str(tmp_path / "archives"))
+    for split in ("128MB", "50000B"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            got = archive.read_archives(spark, str(tmp_path / "archives")).agg(F.count("*"), F.count_distinct("page_id")).first()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert tuple(got) == (1680, 1680)
+
+
+def test_captures_come_in_global_order(spark, monkeypatch):
+    monkeypatch.setattr(archive, "RUN_ENTRIES", 150)
     rng = random.Random(3)
     made = [(i, f"http://{rng.choice('abc')}.example.com/{rng.randint(0, 20)}", f"2024-01-0{rng.randint(1, 9)}") for i in range(3000)]
     records = spark.createDataFrame(made, "page_id long, url string, captured_at string").repartition(7)
-    got = archive.capture_histories(records, 5).withColumn("key", archive.url_key(F.col("url"))).collect()
+    records = records.withColumns({"row": F.lit("own"), "Part": F.lit("replaced")})
+    assert archive.capture_histories(records, 600).columns == ["page_id", "url", "captured_at", "row", "part", "position"]
+    got = archive.capture_histories(records, 600).withColumn("key", archive.url_key(F.col("url"))).collect()
     ordered = [(r.key, r.captured_at, r.page_id) for r in sorted(got, key=lambda r: (r.part, r.position))]
     assert len(got) == 3000 and ordered == sorted(ordered)
     assert len({(r.part, r.position) for r in got}) == 3000
-    assert archive.capture_histories(records.where("false"), 5).count() == 0
+    assert {r.part for r in got} == set(range(5)) and {r.row for r in got} == {"own"}
+    assert archive.capture_histories(records.where("false")).count() == 0
 
 
 def test_loser_tree_merges_any_number_of_runs():

@@ -33,8 +33,13 @@ def spread(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(4)
 
 
-def test_repeated_bytes_match_brute_force(spark, rows):
-    length, seen, want = 100, set(), {}
+@pytest.mark.parametrize("length", [100, 384, 500, 1000])
+def test_repeated_bytes_match_brute_force(spark, rows, length):
+    seen, want = set(), {}
+    if length > 100:
+        rng = random.Random(length)
+        shared = ["".join(rng.choices("abcdefgh é", k=3 * length)) for _ in range(3)]
+        rows = [*rows, *((300 + i, f"{i}" * i + shared[i % 3][i * 7 :] + shared[i % 2], "clash", "x") for i in range(9))]
     for doc, text, *_ in sorted({r[:2] for r in rows}, key=lambda r: (r[0] is None, r[0])):
         data = (text or "").encode()
         gone = bytearray(len(data))
