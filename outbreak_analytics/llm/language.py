@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outbreak_analytics.llm.storage import WRITE_SETTINGS, settings, stored, with_columns_replaced
+from outbreak_analytics.llm.storage import stored, with_columns_replaced
+from outbreak_analytics.llm.sums import summed
 from outbreak_analytics.sources.tables import table_path
 
 #: Hash buckets of byte n-grams, and the lengths of the n-grams.
@@ -20,7 +20,6 @@ GRAMS = (2, 3)
 BLOCK = 1 << 20
 #: Letters stay; everything else in ASCII separates words. Bytes of other characters stay too.
 LETTERS = np.array([c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)], np.uint32)
-HAS_LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 #: N-grams at which a text may lie as far out as to have 0.7 of the usual cosine.
 SHORT = 500
@@ -40,6 +39,11 @@ def gram_counts(text: str) -> np.ndarray:
     return counts
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter of some script; signs for numbers are none."""
+    return any(map(str.isalpha, text))
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
 
@@ -59,7 +63,7 @@ class Centroids:
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine and whether the text is too far from every centre."""
-        if not self.languages or not text or not HAS_LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNKNOWN, 0.0, True
         counts = gram_counts(text)
         cosines = self.centres @ self.vector(counts)
@@ -87,6 +91,31 @@ def _counted(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], names=["lang", "counts"])
 
 
+def gram_table(column: pa.Array) -> np.ndarray:
+    """The n-gram counts of a column of them, one text a row."""
+    return np.array([np.frombuffer(c.as_py(), np.uint32) for c in column], np.uint32).reshape(-1, BUCKETS)
+
+
+def _document_frequencies(total: np.ndarray, batch: pa.RecordBatch) -> None:
+    total[0] += batch.num_rows
+    total[1:] += (gram_table(batch.column(0)) > 0).sum(axis=0)
+
+
+def _centres(idf: np.ndarray, clusters: int, slack: float):
+    """Clusters the sampled texts of one language."""
+
+    def of_language(rows: pa.Table) -> pa.Table:
+        vectors = unit(np.log1p(gram_table(rows["counts"])) * idf)
+        vectors = vectors[np.lexsort(vectors[:, :8].T)]  # the same order whichever task was first
+        centres, own = clustered(vectors, clusters)
+        cosines = (vectors * centres[own]).sum(axis=1)
+        reach = [slack * np.quantile(cosines[own == c], 0.01) if (own == c).any() else 0.0 for c in range(len(centres))]
+        packed = [c.tobytes() for c in centres.astype(np.float32)]
+        return pa.table({"lang": [rows["lang"][0].as_py()] * len(centres), "centre": packed, "reach": np.array(reach, float)})
+
+    return of_language
+
+
 def fit_centroids(
     labelled: DataFrame,
     text_column: str = "text",
@@ -97,7 +126,8 @@ def fit_centroids(
 ) -> Centroids:
     """Learn ``clusters`` centroids per language from about ``sample_per_language`` texts each.
 
-    The sample is all that reaches the driver.  A text is out of reach of a
+    The sample of each language is clustered in a task of its own; document
+    frequencies and centroids are all that reaches the driver.  A text is out of reach of a
     centre if its cosine is below ``slack`` times that of the centre's farthest
     training text in a hundred.  Rows without text, letters or language are left out.
     """
@@ -105,25 +135,15 @@ def fit_centroids(
     rows = rows.where("lang is not null and text rlike '\\\\p{L}'").withColumn("row", F.monotonically_increasing_id())
     # Stored, so that its size is known: one row per language then goes to the texts and not the texts to it.
     sizes = stored(rows.groupBy("lang").count(), "language-sizes")
-    drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) * F.col("count") < sample_per_language * float(1 << 30)
-    sample = rows.join(sizes, "lang").where(drawn).select("lang", "text")
-    with settings(labelled.sparkSession, WRITE_SETTINGS):
-        counted = sample.mapInArrow(_counted, "lang string, counts binary").toArrow()
-    languages = np.array(counted["lang"].to_pylist(), object)
-    counts = np.array([np.frombuffer(c.as_py(), np.uint32) for c in counted["counts"]]).reshape(-1, BUCKETS)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    model = Centroids(idf, np.empty((0, BUCKETS)), [], np.empty(0))
-    for language in sorted(set(languages)):
-        vectors = model.vector(counts[languages == language])
-        vectors = vectors[np.lexsort(vectors[:, :8].T)]  # the same order whichever task was first
-        centres, own = clustered(vectors, clusters)
-        cosines = (vectors * centres[own]).sum(axis=1)
-        reach = [slack * np.quantile(cosines[own == c], 0.01) if (own == c).any() else 0.0 for c in range(len(centres))]
-        model.centres = np.vstack((model.centres, centres))
-        model.languages += [language] * len(centres)
-        model.reach = np.concatenate((model.reach, reach))
-    model.centres = model.centres.astype(np.float32)
-    return model
+    place = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / float(1 << 30)
+    sample = rows.join(sizes, "lang").where(place < sample_per_language / F.col("count")).select("lang", "text")
+    counted = stored(sample.mapInArrow(_counted, "lang string, counts binary"), "language-counts")
+    n, *frequencies = summed(counted.select("counts"), _document_frequencies, BUCKETS + 1).tolist()
+    idf = np.log((1 + n) / (1 + np.array(frequencies))) + 1
+    centres = counted.groupBy("lang").applyInArrow(_centres(idf, clusters, slack), "lang string, centre binary, reach double")
+    found = sorted(centres.collect(), key=lambda r: (r.lang, r.centre))
+    vectors = np.array([np.frombuffer(r.centre, np.float32) for r in found], np.float32).reshape(-1, BUCKETS)
+    return Centroids(idf, vectors, [r.lang for r in found], np.array([r.reach for r in found]))
 
 
 def _identified(position: int, model: Centroids):

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_analytics.llm.storage import stored
+from outbreak_analytics.sinks.paths import fresh_folder
 from outbreak_analytics.sources.tables import table_path
 
 #: Virtual slots: many for each shard, few enough that the map stays a small table.
 SLOTS = 4096
+SLOT_MAP = "version int, virtual_slot int, shard int"
 #: Copies of one row that a single step writes out.
 COPIES = 1 << 16
 
@@ -59,14 +62,24 @@ def slot_map(slot_sizes: DataFrame, shards: int, before: DataFrame | None = None
     return placed.select("version", "slot.*")
 
 
-def sharded(records: DataFrame, size_column: str, shards: int, before: DataFrame | None = None) -> DataFrame:
+def newest_slot_map(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of the map kept under ``path``; None before the first."""
+    try:
+        versions = spark.read.schema(SLOT_MAP).parquet(path)
+    except AnalysisException:
+        return None
+    return versions.where(F.col("version") == versions.agg(F.max("version")).scalar())
+
+
+def sharded(records: DataFrame, size_column: str, shards: int, map_path: str | None = None) -> DataFrame:
     """Every record with its ``virtual_slot``, ``shard`` and ``slot``, its position within the shard from 0.
 
     A record's virtual slot is a hash of the whole record, so no key, source or
     group of copies gathers in one place; equal records are told apart by a
     copy number.  The map from slots to shards evens out the bytes in
-    ``size_column`` (NULL: none); given the map ``before`` of an earlier run, it
-    is edited instead of made anew.  Existing columns of the added names are replaced.
+    ``size_column`` (NULL: none).  It is kept under ``map_path``, where a later run
+    finds the newest version, edits it instead of making it anew and adds the next.
+    Existing columns of the added names are replaced.
     """
     added = ["virtual_slot", "shard", "slot"]
     columns = [c for c in records.columns if c.lower() not in added]
@@ -83,7 +96,10 @@ def sharded(records: DataFrame, size_column: str, shards: int, before: DataFrame
     size = F.coalesce(F.col(f"record.`{size_column}`"), F.lit(0)).cast("long")
     sizes = each.groupBy("virtual_slot").agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n"))
     sizes = stored(sizes, "sharding-sizes")
-    placed = stored(slot_map(sizes.select("virtual_slot", "bytes"), shards, before), "sharding-map")
+    map_path = map_path or fresh_folder(records.sparkSession, "sharding-map")
+    before = newest_slot_map(records.sparkSession, map_path)
+    slot_map(sizes.select("virtual_slot", "bytes"), shards, before).write.mode("append").parquet(map_path)
+    placed = newest_slot_map(records.sparkSession, map_path)
     earlier = "sum(n) over (partition by shard order by virtual_slot) - n"
     offsets = placed.join(sizes, "virtual_slot").select("virtual_slot", "shard", F.expr(earlier).alias("earlier"))
     within = F.expr("row_number() over (partition by virtual_slot order by record, copy) - 1")

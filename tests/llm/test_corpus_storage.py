@@ -25,6 +25,14 @@ def test_components_match_union_find(spark):
     assert components.component_roots(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_later_run_edits_the_stored_map(spark, tmp_path):
+    records = spark.range(5000).selectExpr("id as doc_id", "id % 97 as size").repartition(4)
+    folder = str(tmp_path / "map")
+    first, again, grown = ({r.doc_id: r.shard for r in sharding.sharded(records, "size", n, folder).collect()} for n in (3, 3, 4))
+    assert first == again and {grown[i] for i in first if grown[i] != first[i]} == {3}
+    assert sharding.newest_slot_map(spark, folder).first().version == 3
+
+
 def test_shards_even_out_bytes(spark):
     rng = random.Random(2)
     made = [(i, rng.randint(1, 4000), "x") for i in range(3000)] + [(None, None, None)] * 2 + [(7, 50, "x")] * 900

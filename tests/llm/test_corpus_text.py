@@ -137,13 +137,21 @@ def test_language_of_held_out_texts(spark):
     model = language.fit_centroids(documents.where("doc_id < 180"), language_column="label", clusters=2)
     found = language.identify_languages(documents.where("doc_id >= 180"), model).collect()
     assert sum(r.lang_pred == r.label for r in found) == 60 and not any(r.rejected for r in found)
-    odd = [(1, None, None, None), (2, "", None, None), (3, "12 34!", None, None), (4, "日本語の文章です" * 90, None, None)]
+    odd = [(1, None, None, None), (2, "", None, None), (3, "12 34! ½ ² ①", None, None), (4, "日本語の文章です" * 90, None, None)]
     found = {r.doc_id: r for r in language.identify_languages(spread(spark, odd), model).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and all(r.rejected for r in found.values())
     nothing = language.fit_centroids(documents.where("false"), language_column="label")
     assert language.identify_languages(documents.limit(1), nothing).first().lang_pred == "und"
 
 
+def test_language_left_out_of_learning_is_rejected(spark):
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).where("n_chars > 200")
+    model = language.fit_centroids(documents.where("lang != 'es' and doc_id % 2 = 0"))
+    found = language.identify_languages(documents.where("doc_id % 2 = 1"), model)
+    shares = {r.lang: r.share for r in found.groupBy("lang").agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert shares.pop("es") > 0.9 and len(shares) == 3 and max(shares.values()) < 0.02
+
+
 def test_contamination_matches_exact_containment(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghij", k=5))
