@@ -19,29 +19,42 @@ def row_key() -> Column:
     return F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("text")).alias("row_key")
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """All columns but id and text under numbers, so that none clashes with one that a stage adds."""
+    names = [c if c in ("doc_id", "text") else str(i) for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the labelled ones teach."""
-    return identify_languages(docs, fit_centroids(docs)).where("not rejected").select(*docs.columns)
+    apart = set_apart(docs)
+    return identify_languages(apart, fit_centroids(docs)).where("not rejected").select(*apart.columns).toDF(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id."""
-    groups = near_duplicates(docs.select(row_key(), "text"), "row_key")
+    apart = set_apart(docs)
+    groups = near_duplicates(apart.select(row_key(), "text"), "row_key")
     first = groups.where("row_key = component_id").select("row_key").distinct()
-    return docs.select("*", row_key()).join(first, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
+    single = apart.select("*", row_key()).join(first, "row_key").dropDuplicates(["row_key"])
+    return single.select(*apart.columns).toDF(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut byte strings known from earlier text; documents with nothing left go."""
-    cut = remove_repeated_bytes(docs, characters=True).withColumn("text", F.col("kept").cast("string"))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).where("trim(text) != ''").select(*docs.columns)
+    apart = set_apart(docs)
+    cut = remove_repeated_bytes(apart, characters=True).withColumn("text", F.col("kept").cast("string"))
+    kept = cut.where("trim(text) != ''").select(*apart.columns).toDF(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    keyed = docs.select("*", row_key())
+    apart = set_apart(docs)
+    keyed = apart.select("*", row_key())
     found = contaminated(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), "row_key")
-    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
+    clean = keyed.join(found.select("row_key").distinct(), "row_key", "left_anti")
+    return clean.select(*apart.columns).toDF(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
