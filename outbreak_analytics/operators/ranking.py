@@ -17,14 +17,6 @@ def ranking_order(measure: str, keys: Sequence[str]):
     return [F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys]]
 
 
-def in_ranking_order(df: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
-    """``df`` sorted for display: ``measure`` descending (NULLs last), then ``keys``.
-
-    Analyses return unordered sets; sort only where a report is shown.
-    """
-    return df.orderBy(*ranking_order(measure, keys))
-
-
 def top_k(df: DataFrame, measure: str, k: int, keys: Sequence[str]) -> DataFrame:
     """The ``k`` rows with the largest ``measure``; planned as a distributed take-ordered."""
     return df.orderBy(*ranking_order(measure, keys)).limit(k)

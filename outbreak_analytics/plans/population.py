@@ -21,6 +21,7 @@ from outbreak_analytics.operators.ranking import top_k
 from outbreak_analytics.operators.snapshot import latest_date, snapshot
 from outbreak_analytics.plans.cleaning import load_reports
 from outbreak_analytics.schema import UNKNOWN
+from outbreak_analytics.sinks.buckets import join_buckets, stored_in_buckets
 from outbreak_analytics.sources.tables import read_place_lookup
 
 PLACE_KEYS = ("country", "province", "admin")
@@ -76,15 +77,18 @@ def lookup_by_place(lookup: DataFrame) -> DataFrame:
     ).select(*PLACE_KEYS, F.col("best.population").alias("population"))
 
 
-def with_population(reports: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every report with its place's population (NULL when unmatched) and incidence."""
-    joined = reports.join(lookup_by_place(lookup), list(PLACE_KEYS), "left")
+def _with_incidence(joined: DataFrame) -> DataFrame:
     return joined.select(
         "combined_key", "report_date", "confirmed", "population",
         incidence_rate("confirmed", "population").alias("incidence_rate"),
     )
 
 
+def with_population(reports: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every report with its place's population (NULL when unmatched) and incidence."""
+    return _with_incidence(reports.join(lookup_by_place(lookup), list(PLACE_KEYS), "left"))
+
+
 def unmatched_places(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     """Report places with no lookup entry, and how many report rows each has."""
     places = reports.groupBy(*PLACE_KEYS).agg(F.count(F.lit(1)).alias("rows"))
@@ -210,6 +214,17 @@ def incidence_from_population(spark: SparkSession, root: str) -> DataFrame:
     return with_population(load_reports(spark, root), read_place_lookup(spark, root))
 
 
+def incidence_from_stored_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Incidence of every report from two tables that are both stored by place and so joined without moving a row.
+
+    Storing costs one shuffle; every later join by place costs none.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    reports = stored_in_buckets(load_reports(spark, root), "reports_by_place", PLACE_KEYS, buckets)
+    places = stored_in_buckets(lookup_by_place(read_place_lookup(spark, root)), "lookup_by_place", PLACE_KEYS, buckets)
+    return _with_incidence(join_buckets(reports, places, PLACE_KEYS))
+
+
 def unmatched_lookup_places(spark: SparkSession, root: str) -> DataFrame:
     """Report places that find no entry in the place lookup."""
     return unmatched_places(load_reports(spark, root), read_place_lookup(spark, root))

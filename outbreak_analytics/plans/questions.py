@@ -7,8 +7,7 @@ Counts are cumulative snapshots: totals are read from one date and growth
 is one date minus another; they add across places, never across days
 (except where a question says it sums snapshots on purpose).
 
-Results are unordered sets (sort them for display with
-:func:`outbreak_analytics.operators.ranking.in_ranking_order`); only top-k
+Results are unordered sets, to be sorted where they are shown; only top-k
 questions order, to choose their rows.
 
 Next to each job is its reference SQL over a relation ``reports``, used by

@@ -1,9 +1,10 @@
 """The report of all questions holds each question's own answer in reading order."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.types import NumericType
 
 from outbreak_analytics.plans import answers, questions
 
@@ -22,8 +23,12 @@ def test_report_holds_every_answer_in_order(spark, scale):
         else:
             keys = [(r.value is None, -(r.value or 0)) for r in rows]
         assert [r.position for r in rows] == [1 + sum(k < key for k in keys) for key in keys], question
-    growth = {(r.phase, r.confirmed) for r in questions.lockdown_phase_growth(spark, root).collect()}
-    assert {(r.label, r.value) for r in found["lockdown_phase_growth"]} == growth
-    high = questions.high_fatality_reports(spark, root).collect()
-    assert sorted(r.value for r in found["high_fatality_reports"]) == sorted(r.case_fatality_ratio for r in high)
-    assert (found["us_august_new_cases"][0].value,) == questions.us_august_new_cases(spark, root).first()
+    assert len(found) == 18
+    for question, rows in found.items():
+        result = getattr(questions, question)(spark, root)
+        numbers = [f.name for f in result.schema if isinstance(f.dataType, NumericType)]
+        value = "case_fatality_ratio" if question == "high_fatality_reports" else numbers[0]
+        own = [r[value] for r in result.collect()]
+        # A mean's last digits depend on the order of its rows.
+        same = [Counter(None if v is None else round(float(v), 9) for v in values) for values in ([r.value for r in rows], own)]
+        assert same[0] == same[1], question

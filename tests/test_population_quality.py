@@ -51,3 +51,9 @@ def test_normalized_fips(spark):
 
     df = spark.createDataFrame([("01001",), ("1001",), ("1001.0",), ("",), (None,), ("1001.5",), ("123456",)], "f string")
     assert [r[0] for r in df.select(normalized_fips("f")).collect()] == ["01001", "01001", "01001", None, None, None, None]
+
+
+def test_tables_stored_by_place_join_without_a_shuffle(spark, root_sf001):
+    result = p.incidence_from_stored_buckets(spark, root_sf001)
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(result, cleaning.with_reports_sql(p.INCIDENCE_FROM_POPULATION_SQL), root_sf001)
