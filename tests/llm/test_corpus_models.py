@@ -5,7 +5,6 @@ import math
 import random
 import re
 import zlib
-from collections import Counter
 
 import numpy as np
 import pytest
