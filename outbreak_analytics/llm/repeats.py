@@ -16,7 +16,13 @@ size, so the work is done on a *cover sample*:
    windows of each block's first occurrence compared one by one.
 
 Each task first folds the repeats that it holds itself, so a passage found in a
-third of all documents reaches a bucket at most once per task and flush.
+third of all documents reaches a bucket at most once per task and flush.  The
+edges of such a passage differ from document to document but share its cover
+gram.  A task that sees many different blocks of one bucket leaves two of them
+there, which show that the bucket is mixed, and spreads the others by their
+tokens.  Equal blocks may then meet in two places; each place passes its first
+one on to the comparison of windows, which settles them.  No bucket outgrows a
+few rows per flush, however common its gram.
 Blocks are compared by 128 bits of hashes and single windows by 96.
 """
 
@@ -33,6 +39,10 @@ from outbreak_analytics.llm.storage import stored
 
 #: Rows that a task gathers before it folds repeats and passes them on.
 FLUSH_ROWS = 1 << 21
+#: Different blocks of one bucket that a flush leaves together.
+CROWD = 8
+#: What a task knows of a row: nothing, that its tokens occur earlier, or that its bucket is mixed.
+OPEN, KNOWN, CROWDED = range(3)
 #: Order of documents without an id: after all others.
 NO_ID = (1 << 63) - 1
 BASE = 0x9E3779B97F4A7C15
@@ -42,8 +52,8 @@ OTHER_BASE = 0xD1342543DE82EF95
 COUNT_BITS = 24
 #: Powers so far, by base; each worker extends its own.
 POWERS: dict[int, np.ndarray] = {}
-ROW_SCHEMA = "bucket long, context long, doc long, at long, n int, known boolean"
-ROW_NAMES = ["bucket", "context", "doc", "at", "n", "known"]
+ROW_SCHEMA = "bucket long, context long, doc long, at long, n int, state tinyint"
+ROW_NAMES = ["bucket", "context", "doc", "at", "n", "state"]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -98,6 +108,17 @@ def cover_blocks(hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, n
     return grams[cover[start]], hashes.spans(start, stop - 1 + length), start, stop - start
 
 
+def crowded(bucket: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Which of these different blocks leave a bucket of more than ``CROWD``; its first and last context stay."""
+    _, which, size = np.unique(bucket, return_inverse=True, return_counts=True)
+    many = np.flatnonzero(size[which] > CROWD)
+    many = many[np.lexsort((context[many], bucket[many]))]
+    change = bucket[many][1:] != bucket[many][:-1]
+    leaves = np.zeros(len(bucket), bool)
+    leaves[many[1:-1]] = ~(change[1:] | change[:-1])
+    return leaves
+
+
 def fold(rows: list[tuple[np.ndarray, ...]], within_document: bool) -> pa.RecordBatch:
     """Rows of one task, those that repeat an earlier one of the same task marked as known.
 
@@ -114,11 +135,15 @@ def fold(rows: list[tuple[np.ndarray, ...]], within_document: bool) -> pa.Record
     known = doc != doc[first]
     if within_document:
         known |= at != at[first]
+    leaves = np.zeros(len(key), bool)
+    leaves[new] = crowded(bucket[new], context[new])
+    leaves = leaves[first]
     own = mix(at.view(np.uint64) * np.uint64(BASE) + doc.view(np.uint64))
-    bucket = np.where(known, own, bucket)
+    bucket = np.where(known, own, np.where(leaves, bucket ^ context, bucket))
+    state = np.where(known, KNOWN, np.where(leaves, CROWDED, OPEN)).astype(np.int8)
     keep = np.ones(len(key), bool)  # a repeated row of the input is the same document, not a copy
     keep[1:] = new[1:] | (doc[1:] != doc[:-1]) | (at[1:] != at[:-1])
-    columns = (bucket.view(np.int64), context.view(np.int64), doc, at, n.astype(np.int32), known)
+    columns = (bucket.view(np.int64), context.view(np.int64), doc, at, n.astype(np.int32), state)
     return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], names=ROW_NAMES)
 
 
@@ -184,11 +209,12 @@ def _judged(rows: DataFrame, within_document: bool) -> DataFrame:
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     bucket = Window.partitionBy("bucket").orderBy("context", "doc", "at").rowsBetween(*everything)
     context = Window.partitionBy("bucket", "context").orderBy("doc", "at").rowsBetween(*everything)
-    rows = rows.select("*", (F.first("context").over(bucket) != F.last("context").over(bucket)).alias("mixed"))
+    differs = F.first("context").over(bucket) != F.last("context").over(bucket)
+    rows = rows.select("*", (differs | (F.col("state") == CROWDED)).alias("mixed"))
     rows = rows.select(
         "*", F.first("doc").over(context).alias("first_doc"), F.first("at").over(context).alias("first_at")
     )
-    repeated = F.col("known") | (F.col("doc") != F.col("first_doc"))
+    repeated = (F.col("state") == KNOWN) | (F.col("doc") != F.col("first_doc"))
     if within_document:
         repeated |= F.col("at") != F.col("first_at")
     return rows.select("doc", "at", "n", repeated.alias("repeated"), "mixed")

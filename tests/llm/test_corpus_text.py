@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from outbreak_analytics.llm import contamination, language, pieces, quality, simhash, substring_dedup, suffix_dedup
+from outbreak_analytics.llm import contamination, language, pieces, quality, repeats, simhash, substring_dedup, suffix_dedup
 
 SCHEMA = "doc_id long, text string, kept string, label string"
 
@@ -152,6 +152,39 @@ def test_language_left_out_of_learning_is_rejected(spark):
     assert shares.pop("es") > 0.9 and len(shares) == 3 and max(shares.values()) < 0.02
 
 
+def test_crowded_buckets_are_spread_and_stay_exact(spark):
+    """One passage with other words around it in every document, most of them in one partition."""
+    rng = random.Random(21)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    passage = [word() for _ in range(90)]
+    texts = [" ".join([word() for _ in range(70)] + passage[rng.randint(0, 9) :] + [word() for _ in range(70)]) for _ in range(120)]
+    texts[30:34] = [texts[110]] * 4
+    made = [(i, text, None, None) for i, text in enumerate(texts)]
+    parts = [spark.createDataFrame(made[a:b], SCHEMA).coalesce(1) for a, b in ((0, 3), (3, 6), (6, 115), (115, 120))]
+    documents = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+    seen, want = set(), {}
+    for doc, text, *_ in made:
+        words = text.split()
+        windows = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        gone = {i + j for i, window in enumerate(windows) if window in seen for j in range(50)}
+        want[doc] = " ".join(w for i, w in enumerate(words) if i not in gone)
+        seen.update(windows)
+    got = substring_dedup.remove_shared_passages(documents).collect()
+    assert {r.doc_id: r.kept for r in got} == want
+
+
+def test_a_flush_leaves_two_blocks_in_a_crowded_bucket():
+    import numpy as np
+
+    bucket = np.array([7] * 500 + [8] * repeats.CROWD + [9], np.uint64)
+    places = np.arange(len(bucket), dtype=np.int64)
+    context = repeats.mix(places.astype(np.uint64) + np.uint64(5))
+    batch = repeats.fold([(bucket, context, places, places, places)], within_document=True).to_pydict()
+    assert len(batch["doc"]) == len(bucket) and repeats.KNOWN not in batch["state"]
+    assert [batch["bucket"].count(b) for b in (7, 8, 9)] == [2, repeats.CROWD, 1]
+    assert batch["state"].count(repeats.CROWDED) == 498
+
+
 def test_contamination_matches_exact_containment(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghij", k=5))
