@@ -1,9 +1,11 @@
-"""Find benchmark items inside long documents by MinHash containment search."""
+"""Find benchmark items inside long documents by MinHash containment search.
 
-from __future__ import annotations
+Items and documents meet in a join of signature keys, so neither passes through
+Spark's driver.  A sieve of fixed size, made from the keys of all items, goes to every
+task and keeps back the documents and keys that can match nothing.
+"""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
@@ -11,147 +13,142 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outbreak_analytics.llm.repeats import BASE, Hashes, mix
+from outbreak_analytics.llm.storage import stored
 from outbreak_analytics.llm.words import word_codes
 from outbreak_analytics.sources.tables import table_path
 
 #: Hash functions. A window with a fifth of its shingles in common with an item is missed once in a million.
 FUNCTIONS = 64
 SALTS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
-#: Items searched for in one pass over the documents; bounds what each task is sent.
-ITEMS_PER_PASS = 5000
 #: Items of up to so many shingles are looked up by each of them: a window has too many others for a common minimum.
 FEW = 2
-#: Entries of the table that rules out most shingles; a power of two.
-SIEVE = 1 << 22
+#: Bits of the sieve (8 MB); a power of two.
+SIEVE = 1 << 26
+SIGNATURE_SCHEMA = "key long, gram long, stretch int, item long"
 
 
 def shingle_set(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(size))))
 
 
-@dataclass
-class Partition:
-    """Items of up to ``stretch`` shingles: the sorted keys of their minimum hashes and the item of each key."""
-
-    stretch: int
-    keys: np.ndarray
-    items: np.ndarray
-
-
-@dataclass
-class Index:
-    """Items by size, those of few shingles by shingle, and the hashes of all shingles that can lead to an item."""
-
-    partitions: list[Partition]
-    short: dict[int, list[int]]
-    leading: np.ndarray
-    sieve: np.ndarray
-
-    def found(self, grams: np.ndarray) -> np.ndarray:
-        """The shingles that are a minimum of some item or belong to a short one; without any, nothing can match."""
-        grams = grams[self.sieve[grams & np.uint64(SIEVE - 1)]]
-        if not len(grams):
-            return grams
-        places = np.searchsorted(self.leading, grams)
-        return grams[self.leading[np.minimum(places, len(self.leading) - 1)] == grams]
-
-
-def signature_keys(minima: np.ndarray) -> np.ndarray:
-    """One key for each function and its minimum; functions are rows."""
-    return mix(minima + np.arange(len(minima), dtype=np.uint64)[:, None] * np.uint64(BASE))
-
-
-def index_items(texts: list[bytes], size: int) -> Index:
-    """Items by size, so that each is sought in windows little longer than itself."""
-    grouped: dict[int, list[tuple[np.ndarray, int]]] = {}
-    short: dict[int, list[int]] = {}
-    leading = [np.empty(0, np.uint64)]
-    for item, text in enumerate(texts):
-        codes = word_codes(text)
-        if len(codes) >= size:
-            grams = Hashes(codes).windows(size)
-            if len(own := np.unique(grams)) <= FEW:
-                leading.append(own)
-                for gram in own.tolist():
-                    short.setdefault(gram, []).append(item)
-                continue
-            salted = grams * SALTS[:, None]
-            leading.append(grams[salted.argmin(axis=1)])
-            stretch = 1 << max(3, (len(grams) - 1).bit_length())
-            keys = signature_keys(salted.min(axis=1, keepdims=True))[:, 0]
-            grouped.setdefault(stretch, []).append((keys, item))
-    partitions = []
-    for stretch, members in sorted(grouped.items()):
-        keys = np.concatenate([k for k, _ in members])
-        order = np.argsort(keys)
-        partitions.append(Partition(stretch, keys[order], np.repeat([i for _, i in members], FUNCTIONS)[order]))
-    every = np.unique(np.concatenate(leading))
-    sieve = np.zeros(SIEVE, bool)
-    sieve[every & np.uint64(SIEVE - 1)] = True
-    return Index(partitions, short, every, sieve)
-
-
-def candidates(grams: np.ndarray, index: Index) -> set[int]:
-    """Items that share a minimum hash with some window of a document, and short ones that share a shingle.
-
-    Windows are twice as long as the largest item of a partition and overlap by
+def signature_keys(minima: np.ndarray, stretch: int) -> np.ndarray:
+    """One key for each function and its minimum, by size of item; functions are rows."""
+    return mix(minima + np.arange(len(minima), dtype=np.uint64)[:, None] * np.uint64(BASE)) ^ np.uint64(stretch)
+
+
+def shingle_keys(grams: np.ndarray) -> np.ndarray:
+    """The keys of short items: one for each shingle."""
+    return mix(~grams)
+
+
+def item_signature(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """An item's keys, the shingle behind each, and its size rounded up to a power of two (short ones: zero)."""
+    own = np.unique(grams)
+    if len(own) <= FEW:
+        return shingle_keys(own), own, 0
+    salted = own * SALTS[:, None]
+    stretch = 1 << max(3, (len(grams) - 1).bit_length())
+    return signature_keys(salted.min(axis=1, keepdims=True), stretch)[:, 0], own[salted.argmin(axis=1)], stretch
+
+
+def sift(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    """The hashes whose two bits are both set in the sieve."""
+    for shift in (0, 32):
+        slot = (hashes >> np.uint64(shift)) & np.uint64(SIEVE - 1)
+        hashes = hashes[(sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1]
+    return hashes
+
+
+def document_keys(grams: np.ndarray, sieve: np.ndarray, stretches: list[int]) -> np.ndarray:
+    """Keys of a document that some item may have as well.
+
+    Windows are twice as long as the largest item of a size and overlap by
     half, so every item lies within one.
     """
-    leading = index.found(grams)
-    found = {item for gram in np.unique(leading).tolist() for item in index.short.get(gram, [])}
-    if not len(leading) or not index.partitions:
-        return found
-    step = index.partitions[0].stretch
-    starts = np.arange(0, len(grams), step)
-    minima = np.stack([np.minimum.reduceat(grams * salt, starts) for salt in SALTS])
-    for part in index.partitions:
-        while step < part.stretch:  # blocks of the next size from pairs of blocks
+    leading = sift(grams, sieve)
+    if not len(leading):
+        return leading
+    found = [shingle_keys(leading)]
+    if stretches:
+        step = stretches[0]
+        starts = np.arange(0, len(grams), step)
+        minima = np.stack([np.minimum.reduceat(grams * salt, starts) for salt in SALTS])
+    for stretch in stretches:
+        while step < stretch:  # blocks of the next size from pairs of blocks
             if minima.shape[1] % 2:
                 minima = np.hstack((minima, minima[:, -1:]))
             minima = np.minimum(minima[:, ::2], minima[:, 1::2])
             step *= 2
         windows = np.minimum(minima[:, :-1], minima[:, 1:]) if minima.shape[1] > 1 else minima
-        keys = signature_keys(windows).ravel()
-        first, last = np.searchsorted(part.keys, keys), np.searchsorted(part.keys, keys, "right")
-        for a, b in set(zip(first[first < last].tolist(), last[first < last].tolist())):
-            found.update(part.items[a:b].tolist())
-    return found
+        found.append(sift(signature_keys(windows, stretch).ravel(), sieve))
+    return np.unique(sift(np.concatenate(found), sieve))
 
 
-def _search(texts: list[bytes], size: int, least: float):
-    def run(batches):
-        index = index_items(texts, size)
-        sought = [shingle_set(t.split(), size) for t in texts]
+def _sign(size: int):
+    def sign(batches):
         for batch in batches:
-            rows, items, shares = [], [], []
-            for row, value in enumerate(batch.column(1).cast(pa.binary())):
-                text = value.as_py() or b""
-                codes = word_codes(text)
-                if len(codes) < size:
-                    continue
-                if likely := candidates(Hashes(codes).windows(size), index):
-                    own = shingle_set(text.split(), size)
-                    for item in sorted(likely):
-                        share = len(sought[item] & own) / len(sought[item])
-                        if share >= least:
-                            rows.append(row)
-                            items.append(item)
-                            shares.append(share)
-            columns = [batch.column(0).take(pa.array(rows, pa.int32())), pa.array(items, pa.int32())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(shares, pa.float64())], names=["row", "item", "containment"])
-
-    return run
-
-
-def _passes(items: DataFrame, item_id: str, item_text: str) -> Iterator[list]:
-    """The items in lists of bounded length."""
-    block = []
-    for row in items.select(F.col(item_id).alias("id"), F.lower(item_text).alias("text")).toLocalIterator():
-        block.append(row)
-        if len(block) == ITEMS_PER_PASS:
-            yield block
-            block = []
-    yield block
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                codes = word_codes(text.as_py() or b"")
+                if len(codes) >= size:
+                    keys, grams, stretch = item_signature(Hashes(codes).windows(size))
+                    columns = [keys.view(np.int64), grams.view(np.int64), np.full(len(keys), stretch, np.int32)]
+                    columns = [pa.array(c) for c in [*columns, np.full(len(keys), item, np.int64)]]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "gram", "stretch", "item"])
+
+    return sign
+
+
+def sieve_words(signatures: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit words of the sieve that are not zero, and their places; at most a million, whatever the items."""
+    hashes = signatures.select(F.explode(F.array("key", "gram")).alias("h"))
+    bits = [half.bitwiseAND(SIEVE - 1) for half in (F.col("h"), F.shiftrightunsigned("h", 32))]
+    slots = hashes.select(F.explode(F.array(*bits)).alias("slot"))
+    words = slots.groupBy(F.shiftright("slot", 6).alias("place")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")
+    )
+    found = words.toPandas()
+    return found["place"].to_numpy(np.int64), found["bits"].to_numpy(np.int64).view(np.uint64)
+
+
+def _look_up(places: np.ndarray, bits: np.ndarray, stretches: list[int], size: int):
+    def look_up(batches):
+        sieve = np.zeros(SIEVE >> 6, np.uint64)
+        sieve[places] = bits
+        for batch in batches:
+            rows, keys = [], []
+            for row, text in enumerate(batch.column(2).cast(pa.binary())):
+                codes = word_codes(text.as_py() or b"")
+                if len(codes) >= size and len(own := document_keys(Hashes(codes).windows(size), sieve, stretches)):
+                    rows.append(row)
+                    keys.append(own.view(np.int64))
+            columns = [c.take(pa.array(rows, pa.int32())) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(keys, pa.list_(pa.int64()))], names=[*batch.schema.names, "keys"]
+            )
+
+    return look_up
+
+
+def _verify(size: int, least: float):
+    def verify(batches):
+        for batch in batches:
+            rows, places, shares = [], [], []
+            sought = batch.column(2)
+            item_ids, texts = sought.values.field(0), sought.values.field(1).cast(pa.binary())
+            offsets = sought.offsets.to_pylist()
+            for row, text in enumerate(batch.column(1).cast(pa.binary())):
+                own = shingle_set(text.as_py().split(), size)
+                for place in range(offsets[row], offsets[row + 1]):
+                    item = shingle_set(texts[place].as_py().split(), size)
+                    share = len(item & own) / len(item)
+                    if share >= least:
+                        rows.append(row)
+                        places.append(place)
+                        shares.append(share)
+            columns = [batch.column(0).take(pa.array(rows, pa.int32())), item_ids.take(pa.array(places, pa.int32()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(shares, pa.float64())], names=["row", "item_id", "containment"])
+
+    return verify
 
 
 def contaminated(
@@ -168,23 +165,34 @@ def contaminated(
 
     A document contains an item if it holds at least ``least`` of the item's
     distinct ``words``-word shingles, the case of letters of any script aside.  Candidates come from
-    MinHash signatures of overlapping windows, one length for each size
-    partition of the items, and from the shingles themselves for items of one or
-    two; each is verified on the exact shingles of the whole document.  Items or texts that are NULL or shorter than one shingle match
-    nothing.  Items are searched for in passes of bounded size.
+    MinHash signatures of overlapping windows, one length for each size of
+    items, and from the shingles themselves for items of one or two; each is
+    verified on the exact shingles of the whole document.  Items or texts that
+    are NULL or shorter than one shingle match nothing.  Repeated rows of either
+    table are matched one by one.
     """
-    spark = documents.sparkSession
+    key = lambda *columns: F.xxhash64(*columns)
+    sought = items.select(F.col(item_id).alias("item_id"), F.lower(item_text).alias("item_text"))
+    sought = sought.select(key("item_id", "item_text").alias("item"), "item_id", "item_text")
+    # Stored, so that its size is known: Spark sends it to the documents' keys only if it is small.
+    signatures = stored(sought.select("item", "item_text").mapInArrow(_sign(words), SIGNATURE_SCHEMA), "item-signatures")
+    places, bits = sieve_words(signatures)
+    stretches = sorted(r.stretch for r in signatures.where("stretch > 0").select("stretch").distinct().collect())
+
     source = documents.select(F.struct(F.col(id_column).alias(id_column)).alias("row"), F.lower(text_column).alias("text"))
-    id_type, item_type = source.schema["row"].dataType.simpleString(), items.schema[item_id].dataType.simpleString()
-    result = None
-    for block in _passes(items, item_id, item_text):
-        texts = [(r.text or "").encode("utf-8", "replace") for r in block]
-        names = spark.createDataFrame([(i, r.id) for i, r in enumerate(block)], f"item int, item_id {item_type}")
-        schema = f"row {id_type}, item int, containment double"
-        found = source.mapInArrow(_search(texts, words, least), schema).join(F.broadcast(names), "item")
-        found = found.select("row.*", "item_id", "containment")
-        result = found if result is None else result.unionByName(found)
-    return result
+    source = source.select(key("row", "text").alias("document"), "row", "text")
+    row_type = source.schema["row"].dataType.simpleString()
+    schema = f"document long, row {row_type}, text string, keys array<long>"
+    likely = stored(source.mapInArrow(_look_up(places, bits, stretches, words), schema), "likely-contaminated")
+
+    pairs = likely.select("document", F.explode("keys").alias("key")).join(signatures.select("key", "item"), "key")
+    pairs = pairs.select("document", "item").distinct().join(sought, "item")
+    # A document's candidates are items that it resembles somewhere, so they grow with its text only.
+    pairs = pairs.groupBy("document").agg(F.collect_list(F.struct("item_id", "item_text")).alias("sought"))
+    item_type = sought.schema["item_id"].dataType.simpleString()
+    found = likely.join(pairs, "document").select("row", "text", "sought")
+    found = found.mapInArrow(_verify(words, least), f"row {row_type}, item_id {item_type}, containment double")
+    return found.select("row.*", "item_id", "containment")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

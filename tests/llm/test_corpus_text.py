@@ -241,13 +241,28 @@ def test_items_of_one_or_two_shingles_are_always_candidates():
 
     rng = random.Random(12)
     texts = [" ".join(f"i{i}w{j}" for j in range(5 + i % 2)).encode() for i in range(2000)]
-    index = contamination.index_items(texts, 5)
-    for item, text in enumerate(texts):
+    grams = lambda text: contamination.Hashes(contamination.word_codes(text)).windows(5)
+    signatures = [contamination.item_signature(grams(text))[:2] for text in texts]
+    sieve = np.zeros(contamination.SIEVE >> 6, np.uint64)
+    for value in np.concatenate([part for signature in signatures for part in signature]).tolist():
+        for slot in (value % contamination.SIEVE, (value >> 32) % contamination.SIEVE):
+            sieve[slot >> 6] |= np.uint64(1 << (slot & 63))
+    for (keys, _), text in zip(signatures, texts):
         words = [b"%d" % rng.randrange(10**9) for _ in range(60)]
         at = rng.choice([0, 30, 60])
-        codes = contamination.word_codes(b" ".join([*words[:at], text, *words[at:]]))
-        assert contamination.candidates(contamination.Hashes(codes).windows(5), index) == {item}
-    assert contamination.candidates(np.arange(1, 9, dtype=np.uint64), index) == set()
+        found = contamination.document_keys(grams(b" ".join([*words[:at], text, *words[at:]])), sieve, [8])
+        assert set(keys.tolist()) == set(found.tolist())
+    assert not len(contamination.document_keys(np.arange(1, 9, dtype=np.uint64), sieve, [8]))
+
+
+def test_repeated_rows_of_items_and_documents_are_matched_one_by_one(spark):
+    item = " ".join(f"word{i}" for i in range(20))
+    made = [(1, f"before {item} after", None, None)] * 2 + [(None, item, None, None), (2, "something else altogether in here", None, None)]
+    benchmark = spark.createDataFrame([("a", item), ("a", item), (None, item), ("b", None)], "item_id string, text string")
+    got = contamination.contaminated(spread(spark, made), benchmark).collect()
+    assert sorted((str(r.doc_id), str(r.item_id)) for r in got) == sorted(
+        (doc, item) for doc in ("1", "1", "None") for item in ("a", "a", "None")
+    )
 
 
 def test_pieces_restore_every_text(spark):
