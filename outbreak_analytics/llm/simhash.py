@@ -16,9 +16,10 @@ from outbreak_analytics.llm.storage import stored, with_columns_replaced
 from outbreak_analytics.sources.tables import table_path
 
 SEED = 42
-#: Fingerprints are cut into this many segments of equal length.
-SEGMENTS = 4
-SEGMENT_BITS = 64 // SEGMENTS
+#: The two segments of a fingerprint, each with a table of its own.
+HIGH, LOW = -(1 << 32), (1 << 32) - 1
+#: Segment values that more fingerprints share than this are searched by ``links_among_dense``.
+CROWD = 64
 #: Shingles whose bits are counted at a time, which bounds the memory of very long texts.
 BLOCK = 1 << 16
 
@@ -56,24 +57,38 @@ def _fingerprints(words: int):
 def near_links(prints: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints at two or fewer differing bits.
 
-    Every fingerprint enumerates the ball of radius one within each of its
-    segments, the other segments unchanged, and looks the values up in a shared
-    table.  Two fingerprints at distance two or less meet at a value between
-    them.  Entries of one value are linked to its smallest fingerprint only,
-    after their complete distance is verified, so a dense cluster gives links in
-    proportion to its size and not to its square.  A value has at most 65 entries.
+    Of two such fingerprints, either the low segments are equal or the high ones
+    differ in one bit at most.  Every fingerprint therefore looks up its own low
+    segment and the ball of radius one around its high segment, and each match is
+    verified by the complete distance.  Near copies by the thousand can share a
+    segment; fingerprints that look up such a crowded value are linked by
+    ``links_among_dense`` instead, so no lookup returns more than ``CROWD`` matches
+    and none is lost.
     """
-    own = F.array(F.lit(0).cast("long"))
-    balls = [
-        F.expr(f"transform(sequence(0, {SEGMENT_BITS - 1}), i -> shiftleft(1L, {segment * SEGMENT_BITS} + i))")
-        for segment in range(SEGMENTS)
-    ]
-    table = prints.select("print", F.explode(F.concat(own, *balls)).alias("flip")).select(
-        F.col("print").bitwiseXOR(F.col("flip")).alias("value"), "print"
-    )
+    high, low = (F.col("print").bitwiseAND(F.lit(segment)) for segment in (HIGH, LOW))
+    ball = F.expr(f"transform(sequence(32, 63), bit -> (print ^ shiftleft(1L, bit)) & {HIGH})")
+    table = prints.select(F.explode(F.array(high, low)).alias("segment"), F.col("print").alias("a"))
+    lookups = prints.select(F.explode(F.concat(F.array(high, low), ball)).alias("segment"), F.col("print").alias("b"))
+    crowded = table.groupBy("segment").count().where(F.col("count") > CROWD).select("segment")
+    crowded = stored(crowded, "simhash-crowded")
+    matches = table.join(crowded, "segment", "left_anti").join(lookups, "segment").select("a", "b")
+    links = matches.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2))
+    dense = lookups.join(crowded, "segment", "left_semi").select(F.col("b").alias("print")).distinct()
+    return links.unionByName(links_among_dense(dense))
+
+
+def links_among_dense(prints: DataFrame) -> DataFrame:
+    """Links like those of ``near_links``, in proportion to the fingerprints however close they lie.
+
+    Every fingerprint takes all values within one bit of it; two at distance two
+    or less meet at a value between them.  Entries of one value, 65 at most, differ
+    in two bits at most and are linked to the smallest of them only.
+    """
+    flips = F.expr("concat(array(0L), transform(sequence(0, 63), bit -> shiftleft(1L, bit)))")
+    table = prints.select("print", F.explode(flips).alias("flip"))
+    table = table.select(F.col("print").bitwiseXOR(F.col("flip")).alias("value"), "print")
     smallest = F.expr("min(print) over (partition by value)")
-    links = table.select("print", smallest.alias("a")).where("print != a")
-    return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("print"))) <= 2).select("a", F.col("print").alias("b"))
+    return table.select(smallest.alias("a"), F.col("print").alias("b")).where("a != b")
 
 
 def near_duplicates(
@@ -95,7 +110,7 @@ def near_duplicates(
     source = documents.select(rows, F.col(text_column).alias("text"))
     schema = f"id {source.schema['id'].dataType.simpleString()}, print long"
     prints = stored(source.mapInArrow(_fingerprints(words), schema), "simhash-prints")
-    smallest = prints.groupBy("print").agg(F.min(f"id.`{id_column}`").alias("least"))
+    smallest = stored(prints.groupBy("print").agg(F.min(f"id.`{id_column}`").alias("least")), "simhash-distinct")
     roots = component_roots(near_links(smallest.select("print")))
     groups = smallest.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "least", F.coalesce("root", "print").alias("root")

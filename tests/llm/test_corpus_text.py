@@ -111,6 +111,32 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_links_connect_all_pairs_within_two_bits(spark):
+    rng = random.Random(8)
+    made = {0, 1, 1 << 63, (1 << 64) - 1}
+    for shared in (0xFFFFFFFF, 0xFFFFFFFF << 32, 0x0F0F0F0F0F0F0F0F):  # crowded segments, then few equal ones
+        centre = rng.getrandbits(64)
+        for _ in range(150):
+            near = centre
+            for bit in rng.sample([b for b in range(64) if shared >> b & 1], rng.randint(0, 3)):
+                near ^= 1 << bit
+            made.add(near)
+    made = sorted(made)
+
+    def groups(links):
+        group = {p: p for p in made}
+        for a, b in links:
+            if group[a] != group[b]:
+                old, new = group[a], group[b]
+                group = {p: new if g == old else g for p, g in group.items()}
+        return {frozenset(p for p in made if group[p] == g) for g in group.values()}
+
+    signed = spark.createDataFrame([(p - (p >> 63 << 64),) for p in made], "print long")
+    found = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.near_links(signed).collect()]
+    assert all((a ^ b).bit_count() <= 2 for a, b in found)
+    assert groups(found) == groups((a, b) for a in made for b in made if a < b and (a ^ b).bit_count() <= 2)
+
+
 def test_quality_counts_and_order(spark):
     text = "a bé c a bé c\nx # | y\n\nx # | y\n"
     m = quality.measure(text.encode())
