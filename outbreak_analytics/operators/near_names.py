@@ -49,12 +49,13 @@ def closest_names(
     left = spellings.select("group", F.col("text").alias("typed_text")).distinct()
     left = left.select("group", "typed_text", F.explode(removals(F.col("typed_text"), edits)).alias("rest"))
     right = names.select("group", "known", "text", F.explode(removals(F.col("text"), edits)).alias("rest"))
+    # Merge joins: small names have very many entries, which are not to be sent to every task.
     alike = F.abs(F.length("typed_text") - F.length("text")) <= edits
-    pairs = left.join(right, ["group", "rest"]).where(alike).groupBy("group", "typed_text", "text").agg(F.min("known").alias("known"))
+    pairs = left.join(right.hint("merge"), ["group", "rest"]).where(alike).groupBy("group", "typed_text", "text").agg(F.min("known").alias("known"))
     distance = F.levenshtein("typed_text", "text", edits)
     near = pairs.select("group", "typed_text", "known", distance.alias("distance")).where("distance >= 0")
     best = near.groupBy("group", "typed_text").agg(F.min(F.struct("distance", "known")).alias("best"))
-    meant = spellings.withColumnRenamed("text", "typed_text").join(best, ["group", "typed_text"]).select(
+    meant = spellings.withColumnRenamed("text", "typed_text").join(best.hint("merge"), ["group", "typed_text"]).select(
         F.col("group").alias(by), F.col("typed").alias(typed_name),
         F.col("best.known").alias(name), F.col("best.distance").alias("edits"),
     )

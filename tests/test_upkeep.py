@@ -110,6 +110,13 @@ def test_misspelt_names_match_brute_force(spark):
         assert (row.meant, row.edits) == ((meant, edits) if edits <= 2 else (None, None)), row
 
 
+def test_index_entries_of_names_are_not_sent_to_every_task(spark):
+    names = spark.createDataFrame([(1, "Land", "Northmark"), (2, "Land", "Southmark")], "uid long, country string, name string")
+    plan = closest_names(names, names, "country", "name", "name", "meant")._jdf.queryExecution().sparkPlan().toString()
+    assert [line for line in plan.splitlines() if "SortMergeJoin" in line and "rest#" in line]
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "rest#" in line]
+
+
 def test_summaries_answer_any_period_within_their_errors(spark, root_sf001):
     reports = cleaning.load_reports(spark, root_sf001)
     summaries = daily_summaries.daily_summaries(reports).cache()
