@@ -71,7 +71,8 @@ def near_links(prints: DataFrame) -> DataFrame:
     lookups = prints.select(F.explode(F.concat(F.array(high, low), ball)).alias("segment"), F.col("print").alias("b"))
     crowded = table.groupBy("segment").count().where(F.col("count") > CROWD).select("segment")
     crowded = stored(crowded, "simhash-crowded")
-    matches = table.join(crowded, "segment", "left_anti").join(lookups, "segment").select("a", "b")
+    # A merge join: each fingerprint makes 34 lookups, too many to send a table of them to every task.
+    matches = table.join(crowded, "segment", "left_anti").join(lookups.hint("merge"), "segment").select("a", "b")
     links = matches.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2))
     dense = lookups.join(crowded, "segment", "left_semi").select(F.col("b").alias("print")).distinct()
     return links.unionByName(links_among_dense(dense))

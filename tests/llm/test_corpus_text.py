@@ -137,6 +137,12 @@ def test_near_links_connect_all_pairs_within_two_bits(spark):
     assert groups(found) == groups((a, b) for a in made for b in made if a < b and (a ^ b).bit_count() <= 2)
 
 
+def test_lookups_of_fingerprints_are_not_sent_to_every_task(spark):
+    plan = simhash.near_links(spark.range(200).select(F.col("id").alias("print")))._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "segment#" in line and "Inner" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_quality_counts_and_order(spark):
     text = "a bé c a bé c\nx # | y\n\nx # | y\n"
     m = quality.measure(text.encode())
