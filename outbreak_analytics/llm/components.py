@@ -15,7 +15,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     round every node joins the neighbour (or itself) that comes first in an
     order hashed anew for the round, and the graph shrinks to the nodes that
     were joined; long chains therefore at least halve in expectation, and a
-    node with very many neighbours costs one aggregate row per task.
+    node with very many neighbours costs one aggregate row per task.  Every round
+    stores its result and joins by merging, so neither the plans nor what they
+    send to every task grow with the graph.
     """
     edges = stored(edges.select("a", "b").where("a != b").distinct(), "components-edges")
     nodes = None
@@ -30,12 +32,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
         joined = joined.select(F.col("a").alias("node"), F.least("best", ranked(F.col("a")))["node"].alias("root"))
         joined = stored(joined, "components-joined")
         left, right = (joined.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
-        edges = edges.join(left, "a").join(right, "b").where("a_root != b_root")
+        edges = edges.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where("a_root != b_root")
         edges = stored(edges.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct(), "components-edges")
         if nodes is None:
             nodes = joined
         else:
             further = joined.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            nodes = nodes.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+            nodes = nodes.join(further.hint("merge"), "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+            nodes = stored(nodes, "components-nodes")
         turn += 1
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) if nodes is None else nodes
