@@ -9,6 +9,7 @@ from compare import assert_same_rows, duck_rows
 from outbreak_analytics.plans import cleaning, etl
 from outbreak_analytics.plans import questions as q
 from outbreak_analytics.schema import REPORT_COLUMNS
+from outbreak_analytics.sinks.files import write_bucketed
 
 SCALES = ["sf0.01", "odd"]
 
@@ -92,6 +93,18 @@ def test_publish_exports_counts_every_row(spark):
     assert set(got.values()) == {rows[0][0]}
 
 
+def test_a_bucket_of_a_partition_is_one_file(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("concat('c', id % 2) AS country", "concat('p', id % 500) AS province", "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_bucketed(rows, "one_file_a_bucket", path=str(tmp_path / "buckets"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.table("one_file_a_bucket")
+    assert stored.count() == 2000
+    assert len(stored.inputFiles()) == 20
+
+
 def test_register_catalog_is_rerunnable(spark):
     root = root_of("sf0.01")
     first = {r.name: (r.kind, r.row_count) for r in etl.register_reports_catalog(spark, root).collect()}
