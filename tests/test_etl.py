@@ -1,6 +1,7 @@
 """The load job, catalog registration and exports keep every report row intact."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,25 @@ def test_publish_exports_counts_every_row(spark):
     assert set(got.values()) == {rows[0][0]}
 
 
+def test_other_exports_are_written_beside_the_single_file(spark, monkeypatch):
+    begun, met = threading.Event(), []
+    write_csv, write_partitioned = etl.write_csv, etl.write_partitioned
+
+    def csv(*args, single_file=False, **options):
+        if single_file:
+            met.append(begun.wait(60))
+        return write_csv(*args, single_file=single_file, **options)
+
+    def partitioned(*args, **options):
+        begun.set()
+        return write_partitioned(*args, **options)
+
+    monkeypatch.setattr(etl, "write_csv", csv)
+    monkeypatch.setattr(etl, "write_partitioned", partitioned)
+    assert etl.publish_exports(spark, root_of("sf0.001")).count() == 6
+    assert met == [True]
+
+
 def test_a_bucket_of_a_partition_is_one_file(spark, tmp_path):
     rows = spark.range(2000).selectExpr("concat('c', id % 2) AS country", "concat('p', id % 500) AS province", "id")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
