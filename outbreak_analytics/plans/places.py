@@ -36,6 +36,8 @@ RENAMED_COUNTRIES = {
 SPELLING = ("country", "province", "admin", "fips", "latitude", "longitude")
 PLACE = ("uid", "country", "province", "admin", "population")
 EARTH_RADIUS_KM = 6371.0
+#: Known places whose days one task sorts, so that its memory doesn't grow with the number of places.
+PLACES_PER_TASK = 1000
 
 
 # --- DataFrame-level analyses -------------------------------------------------
@@ -106,11 +108,23 @@ def place_totals(tied: DataFrame) -> DataFrame:
     return dated.groupBy(*PLACE, "report_date").agg(F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths"))
 
 
-def filled_days(totals: DataFrame) -> DataFrame:
+def place_tasks(lookup: DataFrame) -> int:
+    """How many tasks to deal the known places out to.
+
+    Spark's own choice goes by the bytes of a shuffle, which say little here: the days
+    of a place compress to a small part of what they take up while they are sorted.
+    """
+    return max(1, math.ceil(lookup.count() / PLACES_PER_TASK))
+
+
+def filled_days(totals: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per known place and calendar day, from its first to its last report.
 
-    A day without a report carries on the totals of the day before.
+    A day without a report carries on the totals of the day before.  With ``tasks``,
+    the places are dealt out to that many.
     """
+    if tasks is not None:
+        totals = totals.repartition(tasks, "uid")
     by_day = Window.partitionBy("uid").orderBy("report_date")
     last_day = F.coalesce(F.date_sub(F.lead("report_date").over(by_day), 1), F.col("report_date"))
     runs = totals.select(
@@ -170,11 +184,14 @@ def country_new_cases(tied: DataFrame) -> DataFrame:
     return daily.withColumn("avg_7d", F.when(F.date_sub("report_date", 6) >= first, week))
 
 
-def province_waves(days: DataFrame, threshold: float = 50.0, gap_days: int = 14) -> DataFrame:
+def province_waves(
+    days: DataFrame, threshold: float = 50.0, gap_days: int = 14, tasks: int | None = None
+) -> DataFrame:
     """Outbreak waves per province: runs of days whose weekly incidence reaches ``threshold`` per 100,000.
 
     High days at most ``gap_days`` apart belong to one wave.  Places without a
-    known population are left out.
+    known population are left out.  With ``tasks``, the provinces are dealt out to
+    that many.
     """
     province = ["country", "province"]
     # Each place has no change on its first day only, so that day's rows count every resident once.
@@ -182,6 +199,8 @@ def province_waves(days: DataFrame, threshold: float = 50.0, gap_days: int = 14)
     daily = days.where("population > 0").groupBy(*province, "report_date").agg(
         F.coalesce(F.sum("new_cases"), F.lit(0)).alias("cases"), residents.alias("residents")
     )
+    if tasks is not None:
+        daily = daily.repartition(tasks, *province)
     series = Window.partitionBy(*province).orderBy(F.unix_date("report_date"))
     everyone = F.sum("residents").over(Window.partitionBy(*province))
     incidence = F.sum("cases").over(series.rangeBetween(-6, 0)) * 100000 / everyone
@@ -291,7 +310,7 @@ def harmonised_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def place_day_panel(spark: SparkSession, root: str) -> DataFrame:
     """One row per known place and day without gaps, the base table for models."""
-    return filled_days(place_totals(harmonised_reports(spark, root)))
+    return filled_days(place_totals(harmonised_reports(spark, root)), place_tasks(read_place_lookup(spark, root)))
 
 
 def stored_place_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +325,7 @@ def country_new_cases_from_places(spark: SparkSession, root: str) -> DataFrame:
 
 def outbreak_waves_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Start, peak, end and cases of every province's outbreak waves."""
-    return province_waves(place_day_panel(spark, root))
+    return province_waves(place_day_panel(spark, root), tasks=place_tasks(read_place_lookup(spark, root)))
 
 
 def cases_within_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +335,8 @@ def cases_within_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How far a 14-day case forecast was off on six past days, per country."""
-    return forecast_errors(filled_days(stored_place_totals(spark, root)))
+    tasks = place_tasks(read_place_lookup(spark, root))
+    return forecast_errors(filled_days(stored_place_totals(spark, root), tasks))
 
 
 # --- Reference SQL (DuckDB) over a relation ``reports`` -------------------------
