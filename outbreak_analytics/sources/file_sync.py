@@ -56,8 +56,8 @@ class FolderTable:
         changed = [r.path for r in listed.where("load is null").select("path").collect()]
         folder = f"{self.path}/rows/{number:06d}-{uuid.uuid4().hex[:12]}"
         if changed:
-            rows = read_layout_csv(self.spark, changed, self.layout, keep_corrupt=False)
-            rows.select("*", F.col("_metadata.file_path").alias("file"), F.lit(number).alias("load")).write.parquet(folder)
+            rows = read_layout_csv(self.spark, changed, self.layout, keep_corrupt=False, file_column="file")
+            rows.select("*", F.lit(number).alias("load")).write.parquet(folder)
         files = listed.select(
             "file", "path", "changed", "size", F.coalesce("load", F.lit(number)).alias("load"), F.coalesce("folder", F.lit(folder)).alias("folder")
         )

@@ -14,6 +14,7 @@ from outbreak_analytics.operators.near_names import closest_names
 from outbreak_analytics.plans import cleaning, corrections, daily_summaries
 from outbreak_analytics.plans.comparison import compared_copies, differing_days
 from outbreak_analytics.sinks.files import read_csv, write_csv
+from outbreak_analytics.sources import files
 from outbreak_analytics.sources.file_sync import FolderTable
 from outbreak_analytics.sources.files import read_layout_csv
 from outbreak_analytics.sources.tables import read_raw_layout
@@ -163,6 +164,35 @@ def test_layout_files_keep_line_breaks_in_texts(spark, tmp_path):
     assert Counter((r.id, r.province_state) for r in rows) == {pair: 2 for pair in enumerate(AWKWARD)}
 
 
+def test_many_tasks_read_a_large_layout_file(spark, tmp_path, monkeypatch):
+    one_line = [t for t in AWKWARD if "\n" not in (t or "")]
+    made_up = {  # texts, line end, further lines; the bad lines are made up for the test
+        "whole [1]": (one_line * 50, "\n", ["7,P", "8,P,X,t,zz,0,0", "9,P,X,t,1,0,0,0"]),
+        "crlf": (one_line * 50, "\r\n", ["7,P", "8,P,X,t,zz,0,0", "9,P,X,t,1,0,zz"]),
+        "breaks": (AWKWARD * 50, "\n", []),
+        "stray": (["a"] * 50, "\n", ['6,5" pipe,X,t,1,0,0', '7,"a"b,X,t,1,0,0', "  ", "", '8,P"Q,X,t,1,0,0']),
+    }
+    for name, (texts, end, more) in made_up.items():
+        lines = [f'{i},"{(t or "").replace(chr(34), 2 * chr(34))}",X,1/22/2020 17:00,1,,' for i, t in enumerate(texts)]
+        (tmp_path / f"{name}.csv").write_bytes((end.join([HEADER.strip(), *lines, *more]) + end).encode())
+
+    def rows():
+        return read_layout_csv(spark, str(tmp_path), "v1", file_column="file")
+
+    expected = Counter(rows().collect())
+    monkeypatch.setattr(files, "LARGE_FILE", 1000)
+    assert Counter(rows().collect()) == expected
+    split, others = files.files_by_reading(spark, str(tmp_path))
+    assert len(split) == 2 and len(others) == 2
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        assert Counter(rows().collect()) == expected
+        assert read_layout_csv(spark, str(tmp_path / "crlf.csv"), "v1").rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_only_new_and_replaced_files_are_read(spark, tmp_path):
     source = tmp_path / "day files"
     source.mkdir()
