@@ -155,6 +155,20 @@ def test_csv_exports_keep_every_text(spark, tmp_path):
         assert dict(read_csv(spark, path, rows.schema, header=how.get("header", True)).collect()) == dict(enumerate(AWKWARD))
 
 
+def test_many_tasks_read_a_large_single_export(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LARGE_FILE", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        for texts, many in ((AWKWARD, False), ([t for t in AWKWARD if "\n" not in (t or "")], True)):
+            rows = spark.createDataFrame(list(enumerate(texts * 200)), "id long, text string")
+            found = read_csv(spark, write_csv(rows, str(tmp_path / str(many)), single_file=True), rows.schema)
+            assert dict(found.collect()) == dict(enumerate(texts * 200)) and found.count() == len(texts) * 200
+            assert (found.rdd.getNumPartitions() > 1) == many
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_layout_files_keep_line_breaks_in_texts(spark, tmp_path):
     for name, mark, end in (("a", "", "\n"), ("b", "﻿", "\r\n")):
         lines = [f'{i},"{(t or "").replace(chr(34), 2 * chr(34))}",X,1/22/2020 17:00,1,,' for i, t in enumerate(AWKWARD)]
